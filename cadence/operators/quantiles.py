@@ -15,7 +15,7 @@ buffer, so a median over a huge group runs out of memory on one executor.
 
 Only windows over one bucket hold raw values, so a hot group spreads over
 many tasks. Results equal NumPy's default (linear) quantiles.
-``buffer_quantiles`` is the single-aggregate form, used for inputs whose
+``quantile_columns(method="buffer")`` is the single-aggregate form, used for inputs whose
 size is fixed by the calendar (daily or weekly totals), not by the data.
 """
 
@@ -29,6 +29,18 @@ from pyspark.sql import functions as F
 _G = "_qgrp"
 
 
+def nsjoin(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group)."""
+    keys = list(keys)
+    renamed = right.select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys], *[F.col(c) for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _by_cols(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     if by:
         return df, list(by)
@@ -60,14 +72,13 @@ def ranked_values(counts: DataFrame, by: Sequence[str], buckets: int = 1024) ->
     nb = F.least(F.lit(buckets), F.col("_d")).cast("double")
     raw = F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * nb)
     bucket = F.when(F.col("_hi") > F.col("_lo"), F.least(raw, nb - 1)).otherwise(F.lit(0)).cast("long")
-    with_b = counts.join(rng, list(by)).select(*by, bucket.alias("_b"), "_v", "_c", "_n")
+    with_b = nsjoin(counts, rng, list(by)).select(*by, bucket.alias("_b"), "_v", "_c", "_n")
     totals = with_b.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"), F.first("_n").alias("_n"))
     w_off = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_bc").over(w_off), F.lit(0)))
     w_in = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
-        with_b.drop("_n")
-        .join(offsets.select(*by, "_b", "_off"), [*by, "_b"])
+        nsjoin(with_b.drop("_n"), offsets.select(*by, "_b", "_off"), [*by, "_b"])
         .withColumn("_end", F.col("_off") + F.sum("_c").over(w_in))
         .withColumn("_start", F.col("_end") - F.col("_c") + 1)
         .drop("_off")
@@ -88,7 +99,7 @@ def _locate(ranked: DataFrame, offsets: DataFrame, targets: DataFrame, by: list[
         .where(F.col("_t") == 1)
         .drop("_key", "_t")
     )
-    return located.join(ranked.select(*by, "_b", "_v", "_start", "_end"), [*by, "_b"]).where(
+    return nsjoin(located, ranked.select(*by, "_b", "_v", "_start", "_end"), [*by, "_b"]).where(
         (F.col("_start") <= F.col("_r")) & (F.col("_r") <= F.col("_end"))
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -53,6 +54,16 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return base
 
 
+def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where a job publishes its tables for one input folder.
+
+    Below the checkpoint root, keyed by a digest of the input folder so that
+    runs over different inputs never share a table.
+    """
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/cadence/{job}/{digest}"
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None when remote."""
     if path.startswith("file:"):

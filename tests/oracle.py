@@ -24,7 +24,7 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -51,7 +51,13 @@ def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v) if not isinstance(v, float) else f"{v:.6f}") for v in row)
+    def one(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, f"{float(v):.6f}")
+        return (1, str(v))
+    return tuple(one(v) for v in row)
 
 
 def _close(a, b, rtol, atol):
