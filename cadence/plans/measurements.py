@@ -303,6 +303,22 @@ def _experiment(spark, tables_dir):
     return experiment_rows(clean_with_arms(spark, tables_dir))
 
 
+def game_ab_test_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Whole A/B/n test: assign players, plant the shift, test variances, compare all pairs.
+
+    Writes the player-to-arm table, the experiment rows (shifted values) and
+    the per-arm summary below ``out``, then runs Levene and Tukey HSD on the
+    written experiment rows. Returns the Tukey rows with the Levene p-value.
+    """
+    out = out or output_dir(spark, "game_ab_test_job", tables_dir)
+    hash_bucket_assignment(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/player_arms")
+    _experiment(spark, tables_dir).write.mode("overwrite").partitionBy("arm").parquet(f"{out}/experiment_rows")
+    rows = spark.read.parquet(f"{out}/experiment_rows")
+    X.arm_summary(rows, "arm", "numeric").coalesce(1).write.mode("overwrite").parquet(f"{out}/arm_summary")
+    lev = X.levene(rows, "arm", "numeric").select(F.col("p_value").alias("levene_p"))
+    return with_totals(X.tukey_hsd(rows, "arm", "numeric"), lev)
+
+
 def levene_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median-centred Levene test across arms on the experiment rows."""
     return X.levene(_experiment(spark, tables_dir), "arm", "numeric")
