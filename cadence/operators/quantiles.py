@@ -2,7 +2,9 @@
 
 ``F.percentile`` keeps every distinct value of a group in one aggregation
 buffer, so a median over a huge group runs out of memory on one executor.
-``exact_quantiles`` instead ranks values with bounded windows:
+``exact_quantiles`` answers groups with a bounded number of distinct values
+from one weighted aggregate over ``(value, count)`` rows, and ranks larger
+groups with bounded windows:
 
 1. compress to ``(group, value, count)`` (map-side combined shuffle);
 2. split each group's value range into at most ``buckets`` equal-width
@@ -58,17 +60,23 @@ def value_counts_of(df: DataFrame, value: str | Column, by: Sequence[str] = ())
     )
 
 
-def ranked_values(counts: DataFrame, by: Sequence[str], buckets: int = 1024) -> tuple[DataFrame, DataFrame]:
+def _group_ranges(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*by).agg(
+        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
+        F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"),
+    )
+
+
+def ranked_values(
+    counts: DataFrame, by: Sequence[str], buckets: int = 1024, ranges: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Global ranks for compressed values.
 
     Returns ``ranked`` with ``(by..., _b, _v, _c, _start, _end)`` where
     ``_start.._end`` are the 1-based ranks the value occupies, and the bucket
     table ``(by..., _b, _off, _bc, _n)``.
     """
-    rng = counts.groupBy(*by).agg(
-        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
-        F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"),
-    )
+    rng = ranges if ranges is not None else _group_ranges(counts, by)
     nb = F.least(F.lit(buckets), F.col("_d")).cast("double")
     raw = F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * nb)
     bucket = F.when(F.col("_hi") > F.col("_lo"), F.least(raw, nb - 1)).otherwise(F.lit(0)).cast("long")
@@ -110,17 +118,31 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     buckets: int = 1024,
+    buffer_limit: int = 100_000,
 ) -> DataFrame:
     """Linear-interpolation quantiles: ``(by..., p, quantile)`` for each p.
 
     The p-quantile sits at 0-based position ``p * (n - 1)`` of the sorted
-    non-null values. Groups without values produce no rows.
+    non-null values. Groups without values produce no rows. Groups with at
+    most ``buffer_limit`` distinct values are answered by one weighted
+    ``percentile`` over their compressed ``(value, count)`` rows, a buffer
+    bounded by that limit; larger groups take the bucketed ranking.
     """
     src, keys = _by_cols(df, by)
     counts = value_counts_of(src, value, keys)
-    ranked, offsets = ranked_values(counts, keys, buckets)
-    sizes = offsets.groupBy(*keys).agg(F.first("_n").alias("_n"))
+    rng = _group_ranges(counts, keys)
     ps = F.array(*[F.lit(float(p)) for p in probs])
+    tagged = nsjoin(counts, rng.select(*keys, "_d"), keys)
+    small = (
+        tagged.where(F.col("_d") <= buffer_limit)
+        .groupBy(*keys).agg(F.percentile(F.col("_v"), ps, F.col("_c")).alias("_qs"))
+        .select(*keys, F.posexplode(F.arrays_zip(ps.alias("p"), F.col("_qs").alias("q"))).alias("_pi", "_z"))
+        .select(*keys, "_pi", F.col("_z.p").alias("p"), F.col("_z.q").alias("quantile"))
+    )
+    big_rng = rng.where(F.col("_d") > buffer_limit)
+    big_counts = tagged.where(F.col("_d") > buffer_limit).drop("_d")
+    ranked, offsets = ranked_values(big_counts, keys, buckets, big_rng)
+    sizes = offsets.groupBy(*keys).agg(F.first("_n").alias("_n"))
     pos = F.col("p") * (F.col("_n") - 1)
     base = F.floor(pos)
     targets = (
@@ -139,8 +161,9 @@ def exact_quantiles(
     hi = F.max(F.when(F.col("_side") == 1, F.col("_v")))
     out = found.groupBy(*keys, "_pi", "p").agg(lo.alias("_lo"), hi.alias("_hi"), F.first("_frac").alias("_frac"))
     q = F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))
-    out = out.select(*keys, "_pi", "p", F.when(F.col("_frac") == 0, F.col("_lo")).otherwise(q).alias("quantile"))
-    return out.drop(_G) if not by else out
+    big = out.select(*keys, "_pi", "p", F.when(F.col("_frac") == 0, F.col("_lo")).otherwise(q).alias("quantile"))
+    res = small.unionByName(big)
+    return res.drop(_G) if not by else res
 
 
 def quantile_columns(
