@@ -58,15 +58,16 @@ def merge_batch(spark: SparkSession, batch: DataFrame, store: str, activity: str
     batch merged twice, or retried after a failure, leaves the same tables.
     """
     rows = batch.select(*FEED_COLUMNS).dropDuplicates(FEED_COLUMNS).withColumn("day", day_of("time"))
+    days = [r.day for r in rows.select("day").distinct().collect()]
+    if not days:
+        return
     if path_exists(spark, store):
-        seen = spark.read.parquet(store)
+        # Only the day partitions this batch touches can hold its repeats.
+        seen = spark.read.parquet(store).where(F.col("day").isin(days))
         fresh = rows.join(seen, _null_safe_match(rows, seen, FEED_COLUMNS + ["day"]), "left_anti")
     else:
         fresh = rows
     fresh.write.mode("append").partitionBy("day").parquet(store)
-    days = [r.day for r in rows.select("day").distinct().collect()]
-    if not days:
-        return
     stored = spark.read.parquet(store).where(F.col("day").isin(days))
     per = stored.groupBy("user_id", "day").agg(
         F.count_if(F.col("action") == "view").cast("long").alias("views"),
