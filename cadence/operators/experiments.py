@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.hashing import salted_bucket
 from cadence.functions.normal import normal_cdf, normal_ppf
-from cadence.functions.tails import f_sf_udf, t_two_sided_udf, tukey_ppf_udf, tukey_sf_udf
+from cadence.functions.tails import f_sf_udf, t_two_sided_udf, tukey_tails_udf
 from cadence.operators.quantiles import quantile_columns
 from cadence.operators.stats import with_totals
 
@@ -98,8 +98,8 @@ def tukey_hsd(df: DataFrame, arm: str, value: str, alpha: float = 0.05) -> DataF
         (F.col("b_m") - F.col("a_m")).alias("meandiff"), se.alias("_se"),
         F.col("a_arms").cast("double").alias("_k"), (F.col("a_total") - F.col("a_arms")).cast("double").alias("_df"))
     out = out.withColumn("_q", F.abs(F.col("meandiff")) / F.col("_se"))
-    out = out.withColumn("p_adj", tukey_sf_udf(F.col("_q"), F.col("_k"), F.col("_df")))
-    out = out.withColumn("_crit", tukey_ppf_udf(F.lit(1.0 - alpha), F.col("_k"), F.col("_df")))
+    tails = tukey_tails_udf(F.col("_q"), F.col("_k"), F.col("_df"), F.lit(1.0 - alpha))
+    out = out.withColumn("_t", tails).withColumn("p_adj", F.col("_t.p_adj")).withColumn("_crit", F.col("_t.crit"))
     return out.select(
         "group1", "group2", "meandiff",
         (F.col("meandiff") - F.col("_crit") * F.col("_se")).alias("lower"),

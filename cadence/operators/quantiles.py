@@ -118,7 +118,7 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     buckets: int = 1024,
-    buffer_limit: int = 100_000,
+    buffer_limit: int = 1_000_000,
 ) -> DataFrame:
     """Linear-interpolation quantiles: ``(by..., p, quantile)`` for each p.
 
@@ -130,15 +130,26 @@ def exact_quantiles(
     """
     src, keys = _by_cols(df, by)
     counts = value_counts_of(src, value, keys)
-    rng = _group_ranges(counts, keys)
     ps = F.array(*[F.lit(float(p)) for p in probs])
+
+    def weighted(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*keys).agg(F.percentile(F.col("_v"), ps, F.col("_c")).alias("_qs"))
+            .select(*keys, F.posexplode(F.arrays_zip(ps.alias("p"), F.col("_qs").alias("q"))).alias("_pi", "_z"))
+            .select(*keys, "_pi", F.col("_z.p").alias("p"), F.col("_z.q").alias("quantile"))
+        )
+
+    # One HyperLogLog pass estimates the largest group's distinct count. When
+    # every group is well under the limit only the single-aggregate path is
+    # planned; both paths are exact, the estimate only steers the cost.
+    v = F.col(value) if isinstance(value, str) else value
+    widest = src.groupBy(*keys).agg(F.approx_count_distinct(v, 0.05).alias("_a")).agg(F.max("_a")).head()[0]
+    if widest is None or widest <= buffer_limit // 2:
+        res = weighted(counts)
+        return res.drop(_G) if not by else res
+    rng = _group_ranges(counts, keys)
     tagged = nsjoin(counts, rng.select(*keys, "_d"), keys)
-    small = (
-        tagged.where(F.col("_d") <= buffer_limit)
-        .groupBy(*keys).agg(F.percentile(F.col("_v"), ps, F.col("_c")).alias("_qs"))
-        .select(*keys, F.posexplode(F.arrays_zip(ps.alias("p"), F.col("_qs").alias("q"))).alias("_pi", "_z"))
-        .select(*keys, "_pi", F.col("_z.p").alias("p"), F.col("_z.q").alias("quantile"))
-    )
+    small = weighted(tagged.where(F.col("_d") <= buffer_limit))
     big_rng = rng.where(F.col("_d") > buffer_limit)
     big_counts = tagged.where(F.col("_d") > buffer_limit).drop("_d")
     ranked, offsets = ranked_values(big_counts, keys, buckets, big_rng)
