@@ -15,10 +15,18 @@ from cadence.functions.normal import normal_cdf, normal_ppf
 from cadence.functions.tails import f_sf_udf, t_two_sided_udf, tukey_tails_udf
 from cadence.operators.quantiles import quantile_columns
 from cadence.operators.stats import with_totals
+from cadence.session import checkpoint_root
 
 DEFAULT_SALT = "exp_mess_1"
 
 
+def small_table(per_arm: DataFrame) -> DataFrame:
+    """Materialise a per-arm summary once (reliable checkpoint), so the self-joins
+    and totals built on it do not re-read the raw rows."""
+    checkpoint_root(per_arm.sparkSession)
+    return per_arm.checkpoint(eager=True)
+
+
 def bucket_of(key: str | Column, salt: str = DEFAULT_SALT, n: int = 4) -> Column:
     """Bucket 0..n-1: MD5 of ``'<key>-<salt>'`` as a 128-bit integer, modulo n."""
     return salted_bucket(key, salt, n)
@@ -46,8 +54,8 @@ def arm_summary(df: DataFrame, arm: str, value: str) -> DataFrame:
 
 def _one_way(groups: DataFrame, arm: str, z: str) -> DataFrame:
     """Between/within sums of squares of ``z`` across arms: one summary row."""
-    per = groups.groupBy(arm).agg(
-        F.count(F.col(z)).alias("n_i"), F.avg(z).alias("m_i"), F.var_pop(z).alias("v_i"))
+    per = small_table(groups.groupBy(arm).agg(
+        F.count(F.col(z)).alias("n_i"), F.avg(z).alias("m_i"), F.var_pop(z).alias("v_i")))
     tot = per.agg(
         F.sum("n_i").alias("N"), F.count(F.lit(1)).alias("k"),
         (F.sum(F.col("n_i") * F.col("m_i")) / F.sum("n_i")).alias("grand"))
@@ -83,8 +91,8 @@ def levene(df: DataFrame, arm: str, value: str, alpha: float = 0.05) -> DataFram
 
 def tukey_hsd(df: DataFrame, arm: str, value: str, alpha: float = 0.05) -> DataFrame:
     """Tukey's honestly significant difference for every pair of arms."""
-    per = df.where(F.col(value).isNotNull()).groupBy(arm).agg(
-        F.count(F.col(value)).alias("n"), F.avg(value).alias("m"), F.var_pop(value).alias("v"))
+    per = small_table(df.where(F.col(value).isNotNull()).groupBy(arm).agg(
+        F.count(F.col(value)).alias("n"), F.avg(value).alias("m"), F.var_pop(value).alias("v")))
     tot = per.agg(
         F.sum("n").alias("total"), F.count(F.lit(1)).alias("arms"),
         F.sum(F.col("n") * F.col("v")).alias("ssw"))
@@ -109,7 +117,7 @@ def tukey_hsd(df: DataFrame, arm: str, value: str, alpha: float = 0.05) -> DataF
 
 def uplift(df: DataFrame, arm: str, value: str, control=0) -> DataFrame:
     """Relative change of each arm's mean against the control arm's mean."""
-    per = df.where(F.col(value).isNotNull()).groupBy(arm).agg(F.avg(value).alias("arm_mean"))
+    per = small_table(df.where(F.col(value).isNotNull()).groupBy(arm).agg(F.avg(value).alias("arm_mean")))
     ctrl = per.where(F.col(arm) == control).select(F.col("arm_mean").alias("control_mean"))
     out = with_totals(per.where(F.col(arm) != control), ctrl)
     return out.select(
@@ -126,8 +134,8 @@ def bayesian_means(df: DataFrame, arm: str, value: str, control=0, level: float
     mean difference, a credible interval, P(arm mean > control mean) and
     Cohen's d (difference over the pooled sample standard deviation).
     """
-    per = df.where(F.col(value).isNotNull()).groupBy(arm).agg(
-        F.count(F.col(value)).alias("n"), F.avg(value).alias("m"), F.var_samp(value).alias("v"))
+    per = small_table(df.where(F.col(value).isNotNull()).groupBy(arm).agg(
+        F.count(F.col(value)).alias("n"), F.avg(value).alias("m"), F.var_samp(value).alias("v")))
     ctrl = per.where(F.col(arm) == control).select(
         F.col("n").alias("cn"), F.col("m").alias("cm"), F.col("v").alias("cv"))
     out = with_totals(per.where(F.col(arm) != control), ctrl)
