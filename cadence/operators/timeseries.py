@@ -112,25 +112,61 @@ def rolling_time_mean(
 ) -> DataFrame:
     """Mean and row count over ``(ts - span, ts]`` for every row.
 
-    The time window is evaluated per day partition: each row is also copied
-    into the next day's partition as a look-back row, so a window partitioned
-    by day sees exactly the previous 24 hours and no single task holds the
-    whole history. Works for spans up to one day.
+    Computed from running totals instead of one window over all history:
+
+    1. per clock-hour totals on a full hour spine, prefix-summed (a table
+       sized by the calendar, broadcast after a size check);
+    2. running totals inside each hour partition plus that hour's offset
+       give the totals up to and including ``ts`` (peers included);
+    3. each row probes ``ts - span`` inside the partition of that hour: the
+       last running total at or before the probe, or the hour's offset.
+
+    The window sum is the difference of the two running totals. Every
+    window is partitioned by clock hour and the data is at most doubled.
     """
-    if span_seconds > 86400:
-        raise ValueError("span_seconds must be at most one day")
-    us = F.unix_micros(F.col(ts).cast("timestamp"))
-    base = clean.withColumn("_us", us).withColumn("_part", F.to_date(F.col(ts)))
-    own = base.withColumn("_own", F.lit(True))
-    carry = base.withColumn("_part", F.date_add("_part", 1)).withColumn("_own", F.lit(False))
-    both = own.unionByName(carry)
-    w = Window.partitionBy("_part").orderBy("_us").rangeBetween(-(span_seconds * 1_000_000 - 1), 0)
-    out = both.select(
-        *clean.columns, "_own",
-        F.avg(value).over(w).alias("rolling_mean"),
-        F.count(F.lit(1)).over(w).alias("rolling_rows"),
-    )
-    return out.where("_own").drop("_own")
+    hour_us = 3_600_000_000
+    span = span_seconds * 1_000_000
+    x = F.col(value)
+    base = clean.withColumn("_us", F.unix_micros(F.col(ts).cast("timestamp"))).withColumn(
+        "_h", F.floor(F.col("_us") / hour_us))
+    per_hour = base.groupBy("_h").agg(
+        F.sum(F.coalesce(x, F.lit(0.0))).alias("_hs"), F.count(x).alias("_hc"), F.count(F.lit(1)).alias("_hr"))
+    bounds = per_hour.agg(F.min("_h").alias("lo"), F.max("_h").alias("hi"))
+    spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("_h"))
+    full = spine.join(per_hour, "_h", "left").na.fill(0, ["_hs", "_hc", "_hr"])
+    before = Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bounded_broadcast(full.select(
+        "_h",
+        F.coalesce(F.sum("_hs").over(before), F.lit(0.0)).alias("_os"),
+        F.coalesce(F.sum("_hc").over(before), F.lit(0)).alias("_oc"),
+        F.coalesce(F.sum("_hr").over(before), F.lit(0)).alias("_or")))
+    upto = Window.partitionBy("_h").orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
+    cum = base.join(offsets, "_h").select(
+        *clean.columns, "_us", "_h",
+        (F.col("_os") + F.sum(F.coalesce(x, F.lit(0.0))).over(upto)).alias("_s"),
+        (F.col("_oc") + F.count(x).over(upto)).alias("_c"),
+        (F.col("_or") + F.count(F.lit(1)).over(upto)).alias("_r"))
+    marks = cum.select(F.col("_h").alias("_ph"), F.col("_us").alias("_key"), F.lit(0).alias("_t"),
+                       F.col("_s").alias("_ms"), F.col("_c").alias("_mc"), F.col("_r").alias("_mr"))
+    probe_us = F.col("_us") - F.lit(span)
+    probes = cum.select(
+        F.floor(probe_us / hour_us).alias("_ph"), probe_us.alias("_key"), F.lit(1).alias("_t"),
+        *clean.columns, "_s", "_c", "_r")
+    last = Window.partitionBy("_ph").orderBy("_key", "_t").rowsBetween(Window.unboundedPreceding, 0)
+    looked = marks.unionByName(probes, allowMissingColumns=True).select(
+        "*", F.last("_ms", ignorenulls=True).over(last).alias("_ls"),
+        F.last("_mc", ignorenulls=True).over(last).alias("_lc"),
+        F.last("_mr", ignorenulls=True).over(last).alias("_lr")).where(F.col("_t") == 1)
+    prior = looked.join(offsets.withColumnRenamed("_h", "_ph"), "_ph", "left").select(
+        *clean.columns, "_s", "_c", "_r",
+        F.coalesce("_ls", "_os", F.lit(0.0)).alias("_ps"),
+        F.coalesce("_lc", "_oc", F.lit(0)).alias("_pc"),
+        F.coalesce("_lr", "_or", F.lit(0)).alias("_pr"))
+    n = F.col("_c") - F.col("_pc")
+    return prior.select(
+        *clean.columns,
+        F.when(n > 0, (F.col("_s") - F.col("_ps")) / n).alias("rolling_mean"),
+        (F.col("_r") - F.col("_pr")).cast("long").alias("rolling_rows"))
 
 
 def player_profile(clean: DataFrame, user: str = "user_ids", ts: str = "ts", value: str = "numeric") -> DataFrame:

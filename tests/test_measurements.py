@@ -131,3 +131,16 @@ def test_histogram_counts_sum(spark, sf001):
                 + " AS arm, count(numeric) AS n FROM clean GROUP BY 1")
     assert per == dict(zip(want["arm"], want["n"]))
     assert h.where("bin < 1 or bin > 50").count() == 0
+
+
+def test_rolling_mean_edges(spark):
+    from cadence.operators.timeseries import rolling_time_mean
+    t0 = dt.datetime(2024, 1, 2, 10, 0, 0)
+    rows = [(1.0, t0 - dt.timedelta(days=1)), (2.0, t0 - dt.timedelta(days=1) + dt.timedelta(microseconds=1)),
+            (None, t0 - dt.timedelta(hours=5)), (4.0, t0), (6.0, t0), (10.0, t0 + dt.timedelta(days=3))]
+    df = spark.createDataFrame(rows, "numeric double, ts timestamp_ntz")
+    got = {(r.ts, r.numeric): (r.rolling_mean, r.rolling_rows) for r in rolling_time_mean(df).collect()}
+    assert got[(t0, 4.0)] == (pytest.approx(4.0), 4)
+    assert got[(rows[0][1], 1.0)] == (1.0, 1)
+    assert got[(rows[2][1], None)] == (pytest.approx(1.5), 3)
+    assert got[(rows[5][1], 10.0)] == (10.0, 1)
