@@ -25,7 +25,7 @@ from cadence.operators.cleaning import (
 from cadence.operators.profiling import column_duplicates, null_profile
 from cadence.operators.quantiles import nsjoin, quantile_columns
 from cadence.operators.stats import histogram, with_totals
-from cadence.session import output_dir
+from cadence.session import materialize, output_dir
 from cadence.sources.sinks import write_by_period
 from cadence.sources.tables import read_table
 
@@ -89,7 +89,7 @@ SELECT numeric, ts, string, user_ids, CAST(ts AS DATE) AS day FROM clean
 
 def daily_resample_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rows, distinct codes, mean and median, empty days included."""
-    return TS.daily_series(clean_measurements(spark, tables_dir))
+    return TS.daily_series(materialize(clean_measurements(spark, tables_dir)))
 
 
 DAILY_RESAMPLE_STATS_SQL = CLEAN_MEASUREMENTS_CTE + """
@@ -163,7 +163,7 @@ FROM clean GROUP BY 1 ORDER BY 1 DESC LIMIT 10
 
 def bucket_stats_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean row with its hour's and day's mean and median."""
-    return TS.attach_bucket_stats(clean_measurements(spark, tables_dir), keep=CLEAN_COLUMNS)
+    return TS.attach_bucket_stats(materialize(clean_measurements(spark, tables_dir)), keep=CLEAN_COLUMNS)
 
 
 BUCKET_STATS_ENRICHMENT_SQL = CLEAN_MEASUREMENTS_CTE + """
@@ -300,7 +300,7 @@ FROM x GROUP BY arm
 
 
 def _experiment(spark, tables_dir):
-    return experiment_rows(clean_with_arms(spark, tables_dir))
+    return materialize(experiment_rows(clean_with_arms(spark, tables_dir)))
 
 
 def game_ab_test_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

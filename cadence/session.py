@@ -95,3 +95,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from it.
+
+    Used where a plan reads the same derived rows several times (a probe, a
+    quantile pass and a join): later passes read the written rows instead of
+    re-running the scan, parse and de-duplication, and an executor loss does
+    not send them back to the raw input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
