@@ -27,7 +27,7 @@ from cadence.functions.hashing import keyed_uniform
 from cadence.functions.normal import normal_cdf, normal_ppf
 from cadence.functions.tails import ks_sf_udf
 from cadence.operators.quantiles import _by_cols, exact_quantiles, nsjoin, ranked_values, value_counts_of
-from cadence.operators.stats import with_totals
+from cadence.operators.stats import safe_corr, with_totals
 
 
 def ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +60,7 @@ def qq_normal(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     fit = r.groupBy(*by).agg(
         F.regr_slope("value", "theoretical").alias("slope"),
         F.regr_intercept("value", "theoretical").alias("intercept"),
-        F.corr("value", "theoretical").alias("r"))
+        safe_corr("value", "theoretical").alias("r"))
     return nsjoin(r, fit, by).select(*by, "i", "value", "theoretical", "slope", "intercept", "r")
 
 

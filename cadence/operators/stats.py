@@ -17,6 +17,13 @@ from cadence.operators.quantiles import _by_cols, nsjoin, quantile_columns, valu
 _K = "_tk"
 
 
+def safe_corr(x: str | Column, y: str | Column) -> Column:
+    """Pearson correlation that is NULL, not an ANSI error, when either side is constant."""
+    x = F.col(x) if isinstance(x, str) else x
+    y = F.col(y) if isinstance(y, str) else y
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach a one-row aggregate to every row (broadcast join on a constant key)."""
     return df.withColumn(_K, F.lit(0)).join(F.broadcast(totals.withColumn(_K, F.lit(0))), _K).drop(_K)

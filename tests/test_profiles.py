@@ -26,3 +26,21 @@ def test_shape(spark, sf001):
     n = duck(sf001, "SELECT count(*) AS n FROM cars")["n"][0]
     cars = [r for r in rows if r.table_name == "cars"]
     assert len(cars) == 26 and all(r.rows == n and r.columns == 26 for r in cars)
+
+
+def test_safe_corr_is_null_for_a_constant_side(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from cadence.operators.stats import safe_corr
+
+    rows = [(1.0, 2.0, 5.0), (2.0, 1.0, 5.0), (4.0, 7.0, 5.0), (3.0, 3.5, 5.0)]
+    df = spark.createDataFrame(rows, "x double, y double, c double")
+    got = df.agg(safe_corr("x", "y").alias("r"), safe_corr("x", "c").alias("rc"),
+                 safe_corr(F.col("x"), F.col("x")).alias("rx")).first()
+    xs, ys = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    assert got.r == pytest.approx(np.corrcoef(xs, ys)[0, 1], rel=1e-12)
+    assert got.rc is None
+    assert got.rx == pytest.approx(1.0)
+    one = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
+    assert one.agg(safe_corr("x", "y").alias("r")).first().r is None
