@@ -108,27 +108,30 @@ def attach_bucket_stats(
 
 
 def rolling_time_mean(
-    clean: DataFrame, ts: str = "ts", value: str = "numeric", span_seconds: int = 86400
+    clean: DataFrame, ts: str = "ts", value: str = "numeric", span_seconds: int = 86400,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Mean and row count over ``(ts - span, ts]`` for every row.
 
     Computed from running totals instead of one window over all history:
 
-    1. per clock-hour totals on a full hour spine, prefix-summed (a table
-       sized by the calendar, broadcast after a size check);
-    2. running totals inside each hour partition plus that hour's offset
-       give the totals up to and including ``ts`` (peers included);
-    3. each row probes ``ts - span`` inside the partition of that hour: the
-       last running total at or before the probe, or the hour's offset.
+    1. per time-bucket totals on a full bucket spine, prefix-summed (a
+       table sized by the calendar, broadcast after a size check);
+    2. running totals inside each bucket partition plus that bucket's
+       offset give the totals up to and including ``ts`` (peers included);
+    3. each row probes ``ts - span`` inside the partition of its bucket:
+       the last running total at or before the probe, or the bucket's offset.
 
     The window sum is the difference of the two running totals. Every
-    window is partitioned by clock hour and the data is at most doubled.
+    window is partitioned by bucket and the data is at most doubled.
+    ``bucket_seconds`` (an hour by default) bounds the rows one window task
+    holds: at larger volumes per hour, pass minutes instead.
     """
-    hour_us = 3_600_000_000
+    bucket_us = int(bucket_seconds) * 1_000_000
     span = span_seconds * 1_000_000
     x = F.col(value)
     base = clean.withColumn("_us", F.unix_micros(F.col(ts).cast("timestamp"))).withColumn(
-        "_h", F.floor(F.col("_us") / hour_us))
+        "_h", F.floor(F.col("_us") / bucket_us))
     per_hour = base.groupBy("_h").agg(
         F.sum(F.coalesce(x, F.lit(0.0))).alias("_hs"), F.count(x).alias("_hc"), F.count(F.lit(1)).alias("_hr"))
     bounds = per_hour.agg(F.min("_h").alias("lo"), F.max("_h").alias("hi"))
@@ -150,7 +153,7 @@ def rolling_time_mean(
                        F.col("_s").alias("_ms"), F.col("_c").alias("_mc"), F.col("_r").alias("_mr"))
     probe_us = F.col("_us") - F.lit(span)
     probes = cum.select(
-        F.floor(probe_us / hour_us).alias("_ph"), probe_us.alias("_key"), F.lit(1).alias("_t"),
+        F.floor(probe_us / bucket_us).alias("_ph"), probe_us.alias("_key"), F.lit(1).alias("_t"),
         *clean.columns, "_s", "_c", "_r")
     last = Window.partitionBy("_ph").orderBy("_key", "_t").rowsBetween(Window.unboundedPreceding, 0)
     looked = marks.unionByName(probes, allowMissingColumns=True).select(

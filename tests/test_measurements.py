@@ -144,3 +144,31 @@ def test_rolling_mean_edges(spark):
     assert got[(rows[0][1], 1.0)] == (1.0, 1)
     assert got[(rows[2][1], None)] == (pytest.approx(1.5), 3)
     assert got[(rows[5][1], 10.0)] == (10.0, 1)
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 3600, 2 * 86400])
+def test_rolling_mean_any_bucket_width_matches_brute_force(spark, bucket_seconds):
+    import random
+
+    from cadence.operators.timeseries import rolling_time_mean
+    rnd = random.Random(7)
+    t0 = dt.datetime(2024, 3, 1)
+    rows = []
+    for _ in range(300):
+        ts = t0 + dt.timedelta(seconds=rnd.randrange(0, 4 * 86400))
+        rows.append((None if rnd.random() < 0.05 else float(rnd.randrange(100)), ts))
+    rows += [rows[10], rows[10], (3.0, rows[20][1])]
+    df = spark.createDataFrame(rows, "numeric double, ts timestamp_ntz")
+    got = sorted((r.ts, -1.0 if r.numeric is None else r.numeric, r.rolling_mean, r.rolling_rows)
+                 for r in rolling_time_mean(df, bucket_seconds=bucket_seconds).collect())
+    span = dt.timedelta(days=1)
+    want = []
+    for x, ts in rows:
+        inside = [v for v, t in rows if ts - span < t <= ts]
+        vals = [v for v in inside if v is not None]
+        want.append((ts, -1.0 if x is None else x, sum(vals) / len(vals) if vals else None, len(inside)))
+    want.sort(key=lambda r: (r[0], r[1]))
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:2] == w[:2] and g[3] == w[3]
+        assert (g[2] is None and w[2] is None) or g[2] == pytest.approx(w[2], rel=1e-9)
