@@ -130,6 +130,34 @@ def weekly_lifecycle(feed: DataFrame, as_of) -> DataFrame:
     )
 
 
+def weekly_cohort_retention(feed: DataFrame, as_of) -> DataFrame:
+    """Share of each first-seen week's users active in each later week.
+
+    Users are grouped by the Monday of their first active week (``cohort_week``);
+    ``week_offset`` counts whole weeks since then. Activity is first reduced to
+    distinct (user, week) pairs, so the per-user window that finds the cohort
+    holds one row per active week, however many events a user has. Events
+    without a user id cannot be followed across weeks and are left out.
+    """
+    end = as_date(as_of)
+    weeks = (
+        feed.where(F.col("time") < ts_lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
+        .where(F.col("user_id").isNotNull())
+        .select("user_id", monday_of(day_of("time")).alias("week"))
+        .distinct()
+    )
+    cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    g = cohorts.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("users"))
+    size = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("users"))).over(
+        Window.partitionBy("cohort_week"))
+    return g.select(
+        "cohort_week",
+        (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"),
+        F.col("users").cast("long").alias("users"),
+        size.cast("long").alias("cohort_users"),
+    ).withColumn("retention", F.col("users") / F.col("cohort_users"))
+
+
 def new_users(feed: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Users per first-seen day; first-seen uses all history, the window applies after."""
     end = as_date(as_of)

@@ -139,6 +139,20 @@ def monthly_dashboard(lines: DataFrame, by_year: bool = False) -> DataFrame:
                     "assortment")
 
 
+def revenue_by_country_month(lines: DataFrame) -> DataFrame:
+    """Revenue, lines and known customers per country and calendar month.
+
+    ``revenue_share`` is the country's part of that month's revenue; the
+    window runs over the grouped table (countries x months), not the lines.
+    """
+    g = dated(lines).groupBy(F.col("Country").alias("country"), "year", "month").agg(
+        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("CustomerID").alias("customers"))
+    month = Window.partitionBy("year", "month")
+    return g.select("country", "year", "month", "revenue", "lines", "customers",
+                    F.try_divide(F.col("revenue"), F.sum("revenue").over(month)).alias("revenue_share"))
+
+
 def approx_percentiles(lines: DataFrame, value: str, by: str, probs: list[float], accuracy: int = 10000) -> DataFrame:
     """Greenwald-Khanna percentiles per group; rank error at most n / accuracy."""
     arr = F.percentile_approx(F.col(value), F.array(*[F.lit(p) for p in probs]), accuracy)

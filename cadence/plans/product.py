@@ -143,6 +143,30 @@ GROUP BY week, status
 """
 
 
+def weekly_cohort_retention(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Feed users by first active week, and the share of them active in each later week."""
+    return P.weekly_cohort_retention(_feed(spark, tables_dir), as_of)
+
+
+WEEKLY_COHORT_RETENTION_SQL = """
+WITH uw AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', CAST(time AS DATE)) AS DATE) AS week
+  FROM feed_actions WHERE CAST(time AS DATE) <= DATE '2025-12-01' AND user_id IS NOT NULL
+), c AS (
+  SELECT user_id, min(week) AS cohort_week FROM uw GROUP BY 1
+), s AS (
+  SELECT cohort_week, count(*) AS cohort_users FROM c GROUP BY 1
+), g AS (
+  SELECT c.cohort_week, CAST(datediff('day', c.cohort_week, uw.week) / 7 AS INTEGER) AS week_offset,
+         count(*) AS users
+  FROM uw JOIN c USING (user_id) GROUP BY 1, 2
+)
+SELECT g.cohort_week, week_offset, CAST(users AS BIGINT) AS users, CAST(cohort_users AS BIGINT) AS cohort_users,
+       users / cohort_users AS retention
+FROM g JOIN s USING (cohort_week)
+"""
+
+
 def new_users_by_first_day(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Users whose first ever feed action fell on each of the last seven days."""
     return P.new_users(_feed(spark, tables_dir), as_of, 7)

@@ -199,6 +199,19 @@ FROM dl GROUP BY 1
 """
 
 
+def revenue_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, lines, known customers and share of the month's revenue per country and month."""
+    return R.revenue_by_country_month(_lines(spark, tables_dir))
+
+
+REVENUE_BY_COUNTRY_MONTH_SQL = DATED_LINES_CTE + """
+SELECT Country AS country, yr AS year, mon AS month, sum(revenue) AS revenue, count(*) AS lines,
+       count(DISTINCT CustomerID) AS customers,
+       sum(revenue) / nullif(sum(sum(revenue)) OVER (PARTITION BY yr, mon), 0) AS revenue_share
+FROM dl GROUP BY 1, 2, 3
+"""
+
+
 def approx_price_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit-price percentiles per country with rank error at most n/10000."""
     return R.approx_percentiles(_lines(spark, tables_dir), "UnitPrice", "Country",

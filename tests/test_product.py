@@ -15,6 +15,7 @@ CASES = [
     (Q.messenger_dau_7d, Q.MESSENGER_DAU_7D_SQL, ["day"]),
     (Q.feed_wau_60d, Q.FEED_WAU_60D_SQL, ["week_start"]),
     (Q.weekly_user_lifecycle, Q.WEEKLY_USER_LIFECYCLE_SQL, ["week", "status"]),
+    (Q.weekly_cohort_retention, Q.WEEKLY_COHORT_RETENTION_SQL, ["cohort_week", "week_offset"]),
     (Q.new_users_by_first_day, Q.NEW_USERS_BY_FIRST_DAY_SQL, ["first_day"]),
     (Q.hourly_views_by_os, Q.HOURLY_VIEWS_BY_OS_SQL, None),
     (Q.hourly_post_events, Q.HOURLY_POST_EVENTS_SQL, ["hour"]),
@@ -108,3 +109,19 @@ def test_results_ignore_partitioning(spark, sf001):
     a = sorted(P.daily_distinct_users(feed).collect())
     b = sorted(P.daily_distinct_users(feed.repartition(13, F.rand(3))).collect())
     assert a == b
+
+
+def test_cohort_retention_edges(spark):
+    mon = dt.datetime(2025, 11, 3, 12)
+    rows = [(1, 1, "view", mon, "iOS"), (1, 2, "view", mon + dt.timedelta(days=14), "iOS"),
+            (2, 3, "like", mon + dt.timedelta(days=6), "Android"), (2, 3, "view", mon + dt.timedelta(days=7), None),
+            (3, None, "view", mon + dt.timedelta(days=8), "iOS"),
+            (None, 4, "view", mon, "iOS"), (1, 5, "view", dt.datetime(2025, 12, 2, 1), "iOS")]
+    rows += [(4, 9, "view", mon + dt.timedelta(days=7, minutes=i), "iOS") for i in range(50)]
+    got = {(r.cohort_week, r.week_offset): (r.users, r.cohort_users, r.retention)
+           for r in P.weekly_cohort_retention(_feed(spark, rows), "2025-12-01").collect()}
+    w0, w1 = dt.date(2025, 11, 3), dt.date(2025, 11, 10)
+    assert got == {
+        (w0, 0): (2, 2, 1.0), (w0, 1): (1, 2, 0.5), (w0, 2): (1, 2, 0.5),
+        (w1, 0): (2, 2, 1.0),
+    }

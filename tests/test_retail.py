@@ -18,6 +18,7 @@ CASES = [
     (Q.weekday_calendar_coverage, Q.WEEKDAY_CALENDAR_COVERAGE_SQL, ["weekday"]),
     (Q.weekday_quarter_box_stats, Q.WEEKDAY_QUARTER_BOX_STATS_SQL, ["weekday", "quarter"]),
     (Q.retail_monthly_dashboard, Q.RETAIL_MONTHLY_DASHBOARD_SQL, ["month"]),
+    (Q.revenue_by_country_month, Q.REVENUE_BY_COUNTRY_MONTH_SQL, ["country", "year", "month"]),
     (Q.invoice_class_shares, Q.INVOICE_CLASS_SHARES_SQL, ["prefix"]),
     (Q.countries_without_cancellations, Q.COUNTRIES_WITHOUT_CANCELLATIONS_SQL, ["country", "month"]),
     (Q.unknown_country_audit, Q.UNKNOWN_COUNTRY_AUDIT_SQL, None),
