@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cadence.functions.hashing import salted_bucket
 from cadence.functions.normal import normal_cdf, normal_ppf
 from cadence.functions.tails import f_sf_udf, t_two_sided_udf, tukey_tails_udf
-from cadence.operators.quantiles import quantile_columns
+from cadence.operators.quantiles import nsjoin, quantile_columns
 from cadence.operators.stats import with_totals
 from cadence.session import checkpoint_root
 
@@ -169,13 +169,19 @@ def proportion_sample_size(df: DataFrame, cond: Column, by: list[str], margin: f
 
 
 def welch_t(per_half: DataFrame, keys: list[str], half: str, value_n: str, value_m: str, value_v: str) -> DataFrame:
-    """Welch two-sample t test from per-half ``(n, mean, sample variance)`` rows."""
+    """Welch two-sample t test from per-half ``(n, mean, sample variance)`` rows.
+
+    ``t`` is mean of half 0 minus mean of half 1 over its standard error.
+    Keys match NULL to NULL. A half with one row or two constant halves give
+    a NULL statistic instead of an error.
+    """
     a = per_half.where(F.col(half) == 0).select(*keys, F.col(value_n).alias("n0"), F.col(value_m).alias("m0"), F.col(value_v).alias("v0"))
     b = per_half.where(F.col(half) == 1).select(*keys, F.col(value_n).alias("n1"), F.col(value_m).alias("m1"), F.col(value_v).alias("v1"))
-    j = a.join(b, keys)
-    se2 = F.col("v0") / F.col("n0") + F.col("v1") / F.col("n1")
-    t = (F.col("m0") - F.col("m1")) / F.sqrt(se2)
-    dfree = se2 ** 2 / (
-        (F.col("v0") / F.col("n0")) ** 2 / (F.col("n0") - 1) + (F.col("v1") / F.col("n1")) ** 2 / (F.col("n1") - 1))
-    return j.select(*keys, t.alias("t"), dfree.alias("df")).withColumn(
+    j = nsjoin(a, b, keys)
+    s0 = F.try_divide(F.col("v0"), F.col("n0"))
+    s1 = F.try_divide(F.col("v1"), F.col("n1"))
+    se2 = s0 + s1
+    t = F.try_divide(F.col("m0") - F.col("m1"), F.sqrt(se2))
+    dfree = F.try_divide(se2 ** 2, F.try_divide(s0 ** 2, F.col("n0") - 1) + F.try_divide(s1 ** 2, F.col("n1") - 1))
+    return j.select(*keys, "n0", "n1", "m0", "m1", t.alias("t"), dfree.alias("df")).withColumn(
         "p_value", t_two_sided_udf(F.col("t"), F.col("df")))

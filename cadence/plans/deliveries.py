@@ -196,6 +196,43 @@ def aa_test_false_positive_rate(spark: SparkSession, tables_dir: str, splits: in
     ).withColumn("false_positive_rate", F.col("rejections") / F.col("splits"))
 
 
+def delivery_mean_welch_test(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Welch t test of mean delivery time, test minus control, per district and over all districts.
+
+    One scan feeds both grouping sets; only per (district, group) moments
+    reach the test. ``all_districts`` marks the pooled row (its district is
+    NULL), so a NULL district keeps a row of its own.
+    """
+    t = test_orders(spark, tables_dir).where(F.col("experiment_group").isin("test", "control"))
+    g = t.groupingSets([["district", "experiment_group"], ["experiment_group"]], "district", "experiment_group").agg(
+        (F.grouping("district") == 1).alias("all_districts"), F.count(F.lit(1)).alias("n"),
+        F.avg("delivery_time").alias("m"), F.var_samp("delivery_time").alias("v"))
+    per = g.withColumn("_half", F.when(F.col("experiment_group") == "test", 0).otherwise(1))
+    res = X.welch_t(per, ["district", "all_districts"], "_half", "n", "m", "v")
+    return res.select(
+        "district", "all_districts", F.col("n1").alias("control_orders"), F.col("n0").alias("test_orders"),
+        F.col("m1").alias("control_mean"), F.col("m0").alias("test_mean"),
+        (F.col("m0") - F.col("m1")).alias("difference"), "t", "df", "p_value",
+        F.coalesce(F.col("p_value") < F.lit(alpha), F.lit(False)).alias("significant"))
+
+
+DELIVERY_MEAN_WELCH_MOMENTS_SQL = TEST_ORDERS_CTE + """
+, g AS (
+  SELECT district, false AS all_districts, experiment_group, count(*) AS n, avg(delivery_time) AS m,
+         var_samp(delivery_time) AS v FROM t WHERE experiment_group IN ('test', 'control') GROUP BY 1, 3
+  UNION ALL
+  SELECT NULL, true, experiment_group, count(*), avg(delivery_time), var_samp(delivery_time)
+  FROM t WHERE experiment_group IN ('test', 'control') GROUP BY 3
+)
+SELECT c.district, c.all_districts, c.n AS control_orders, e.n AS test_orders, c.m AS control_mean,
+       e.m AS test_mean, e.m - c.m AS difference,
+       (e.m - c.m) / sqrt(e.v / e.n + c.v / c.n) AS t,
+       (e.v / e.n + c.v / c.n) ^ 2 / ((e.v / e.n) ^ 2 / (e.n - 1) + (c.v / c.n) ^ 2 / (c.n - 1)) AS df
+FROM g c JOIN g e ON c.district IS NOT DISTINCT FROM e.district AND c.all_districts = e.all_districts
+WHERE c.experiment_group = 'control' AND e.experiment_group = 'test'
+"""
+
+
 def salted_md5_half(key, salt) -> F.Column:
     """0 or 1 from the MD5 of '<key>-<salt>' as a 128-bit integer: its parity is the last hex digit's."""
     h = F.md5(F.concat(key.cast("string"), F.lit("-"), salt))

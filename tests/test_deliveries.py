@@ -126,3 +126,48 @@ def test_proportion_sample_size(spark, sf001):
         w = want[want.district == r.district].iloc[0]
         assert r.orders == w.orders and r.p == pytest.approx(w.p)
         assert r.n_required == math.ceil((z / 0.01) ** 2 * w.p * (1 - w.p))
+
+
+def _t_two_sided_by_quadrature(t, df):
+    """P(|T| > |t|) from Simpson's rule on the Student t density over [0, |t|]."""
+    x = np.linspace(0.0, abs(t), 20001)
+    logc = math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - 0.5 * math.log(df * math.pi)
+    f = np.exp(logc - (df + 1) / 2 * np.log1p(x * x / df))
+    h = x[1] - x[0]
+    inner = h / 3 * (f[0] + f[-1] + 4 * f[1:-1:2].sum() + 2 * f[2:-1:2].sum())
+    return 1.0 - 2.0 * inner
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_mean_welch_matches_sql_and_tail(spark, request, which):
+    tables = request.getfixturevalue(which)
+    got = Q.delivery_mean_welch_test(spark, tables)
+    cols = ["district", "all_districts", "control_orders", "test_orders", "control_mean", "test_mean",
+            "difference", "t", "df"]
+    assert_same(got.select(*cols), duck(tables, Q.DELIVERY_MEAN_WELCH_MOMENTS_SQL), ["district", "all_districts"],
+                rtol=1e-9, atol=1e-9)
+    rows = got.collect()
+    assert sum(r.all_districts for r in rows) == 1
+    for r in rows:
+        if r.t is not None and r.df is not None:
+            assert r.p_value == pytest.approx(_t_two_sided_by_quadrature(r.t, r.df), abs=1e-8)
+            assert r.significant == (r.p_value < 0.05)
+
+
+def test_mean_welch_single_order_group_is_null(spark, tmp_path):
+    import os
+    rows = [(1, "north", "control", 30.0), (2, "north", "control", 34.0), (3, "north", "test", 20.0),
+            (4, "south", "control", 40.0), (5, "south", "control", 42.0), (6, "south", "test", 35.0),
+            (7, "south", "test", 33.0), (7, "south", "test", 33.0), (8, "south", "test", None)]
+    df = spark.createDataFrame(rows, "order_id long, district string, experiment_group string, delivery_time double")
+    folder = str(tmp_path / "t")
+    os.makedirs(folder)
+    df.write.parquet(os.path.join(folder, "deliveries.parquet"))
+    got = {r.district: r for r in Q.delivery_mean_welch_test(spark, folder).collect()}
+    assert got["north"].t is None and got["north"].significant is False
+    s = got["south"]
+    assert (s.control_orders, s.test_orders) == (2, 2)
+    assert s.difference == pytest.approx(-7.0)
+    assert s.t == pytest.approx(-7.0 / math.sqrt(2.0 / 2 + 2.0 / 2))
+    pooled = got[None]
+    assert pooled.all_districts and (pooled.control_orders, pooled.test_orders) == (4, 3)
