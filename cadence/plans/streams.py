@@ -35,6 +35,18 @@ def streaming_daily_active_users(spark: SparkSession, tables_dir: str, out: str
     return spark.read.parquet(S.stream_daily_users(spark, tables_dir, out))
 
 
+def streaming_hourly_senders(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Exact distinct message senders per hour and OS maintained by the streaming aggregate."""
+    out = out or output_dir(spark, "streaming_hourly_senders", tables_dir)
+    return spark.read.parquet(S.stream_hourly_senders(spark, tables_dir, out))
+
+
+STREAMING_HOURLY_SENDERS_SQL = """
+SELECT date_trunc('hour', time) AS hour, os, count(DISTINCT user_id) AS senders
+FROM message_actions WHERE user_id IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def _feed_with_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = spark.read.schema(SCHEMAS["feed_actions"]).parquet(table_path(tables_dir, "feed_actions"))
     return raw.select(*FEED_COLUMNS, F.col("_metadata.file_path").alias("_file"),

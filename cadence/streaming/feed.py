@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over the feed.
+"""Structured Streaming jobs over the feed and the messenger.
 
 Every job reads the feed with its fixed schema as a file stream, keeps its
 progress in a checkpoint folder, and runs with ``availableNow`` so that one
@@ -8,9 +8,12 @@ resumes from the checkpoint without losing or repeating rows.
 * ``ingest_feed``: good rows, de-duplicated across all batches, appended to
   a table partitioned by ``event_date``; bad rows go to a quarantine table
   with a reason. The file sink's commit log makes the appends exactly-once.
-* ``stream_hourly_actions`` / ``stream_daily_users``: running aggregates in
-  complete mode, each micro-batch replacing the published table. Late rows
-  update their own hour or day; no watermark drops them.
+* ``stream_hourly_actions`` / ``stream_daily_users`` / ``stream_hourly_senders``:
+  running aggregates in complete mode, each micro-batch replacing the
+  published table. Late rows update their own hour or day; no watermark
+  drops them. Distinct counts de-duplicate their keys first (exact distinct
+  aggregates are not allowed on streams), so state holds one entry per
+  (bucket, user), not per event.
 """
 
 from __future__ import annotations
@@ -25,16 +28,21 @@ from cadence.sources.tables import SCHEMAS, table_path
 FEED_COLUMNS = ["user_id", "post_id", "action", "time", "os"]
 
 
-def feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, tables_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    """One input table as a file stream with its fixed schema."""
     ensure_utc(spark)
-    reader = spark.readStream.schema(SCHEMAS["feed_actions"])
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    path = table_path(tables_dir, "feed_actions")
+    path = table_path(tables_dir, table)
     if is_directory(spark, path):
         return reader.parquet(path)
     # A single-file table: watch its folder, admitting only that file name.
-    return reader.option("pathGlobFilter", "feed_actions.parquet").parquet(tables_dir)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(tables_dir)
+
+
+def feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    return table_stream(spark, tables_dir, "feed_actions", max_files)
 
 
 def bad_reason() -> F.Column:
@@ -86,3 +94,15 @@ def stream_daily_users(spark: SparkSession, tables_dir: str, out: str) -> str:
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return f"{out}/table"
+
+
+def stream_hourly_senders(spark: SparkSession, tables_dir: str, out: str) -> str:
+    """Running exact distinct message senders per (hour, os); returns the published table path."""
+    triples = (table_stream(spark, tables_dir, "message_actions").where(F.col("user_id").isNotNull())
+               .select(hour_start("time").alias("hour"), "os", "user_id")
+               .dropDuplicates(["hour", "os", "user_id"]))
+    agg = triples.groupBy("hour", "os").agg(F.count(F.lit(1)).alias("senders"))
+    q = (agg.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(f"{out}/table"))
+         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return f"{out}/table"

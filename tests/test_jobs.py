@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadence.plans import measurements as MS
@@ -68,3 +69,13 @@ def test_stream_ingest_and_aggregates(spark, sf001, tmp_path):
     assert_same(ST.streaming_daily_active_users(spark, sf001, out=str(tmp_path / "d")),
                 duck(sf001, ST.STREAMING_DAILY_ACTIVE_USERS_SQL), ["day"])
     assert got.where(F.col("action").isin("view", "like")).count() == got.count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_streaming_hourly_senders(spark, request, which, tmp_path):
+    tables = request.getfixturevalue(which)
+    out = str(tmp_path / "s")
+    got = ST.streaming_hourly_senders(spark, tables, out=out)
+    assert_same(got, duck(tables, ST.STREAMING_HOURLY_SENDERS_SQL), ["hour", "os"])
+    again = ST.streaming_hourly_senders(spark, tables, out=out)
+    assert_same(again, got.toPandas(), ["hour", "os"])
