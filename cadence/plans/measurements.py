@@ -178,7 +178,7 @@ FROM clean c JOIN h ON date_trunc('hour', c.ts) = h.hour JOIN d ON CAST(c.ts AS
 
 def rolling_day_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean row with the mean over the preceding 24 hours."""
-    return TS.rolling_time_mean(clean_measurements(spark, tables_dir).select(*CLEAN_COLUMNS))
+    return TS.rolling_time_mean(materialize(clean_measurements(spark, tables_dir).select(*CLEAN_COLUMNS)))
 
 
 ROLLING_DAY_MEAN_SQL = CLEAN_MEASUREMENTS_CTE + """
