@@ -89,15 +89,20 @@ def merge_batch(spark: SparkSession, batch: DataFrame, store: str, activity: str
 
 
 def user_daily_activity_merge(
-    spark: SparkSession, tables_dir: str, batch_rows: int = 10000, out: str | None = None
+    spark: SparkSession, tables_dir: str, batch_rows: int | None = None, out: str | None = None
 ) -> DataFrame:
     """Merge the feed batch by batch (stored order) into a per-user, per-day table.
 
-    Batches already merged are recorded in a small log and skipped on restart.
+    A batch is one stored file by default, the unit in which new feed data
+    arrives, so each merge is one full-width Spark job and the number of jobs
+    follows the number of arrivals, not the number of rows. ``batch_rows``
+    splits files further into runs of that many rows. Batches already merged
+    are recorded in a small log and skipped on restart.
     """
     out = out or output_dir(spark, "user_daily_activity_merge", tables_dir)
     store, activity, log = f"{out}/rows", f"{out}/activity", f"{out}/_merged"
-    feed = _feed_with_order(spark, tables_dir).withColumn("_batch", F.floor(F.col("_row") / batch_rows))
+    batch = F.floor(F.col("_row") / batch_rows) if batch_rows else F.lit(0).cast("long")
+    feed = _feed_with_order(spark, tables_dir).withColumn("_batch", batch)
     batches = sorted((r._file, r._batch) for r in feed.select("_file", "_batch").distinct().collect())
     done = set()
     if path_exists(spark, log):

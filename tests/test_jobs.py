@@ -79,3 +79,18 @@ def test_streaming_hourly_senders(spark, request, which, tmp_path):
     assert_same(got, duck(tables, ST.STREAMING_HOURLY_SENDERS_SQL), ["hour", "os"])
     again = ST.streaming_hourly_senders(spark, tables, out=out)
     assert_same(again, got.toPandas(), ["hour", "os"])
+
+
+def test_activity_merge_one_batch_per_file(spark, odd_dir, tmp_path):
+    import os
+    folder = str(tmp_path / "tables")
+    os.makedirs(folder)
+    feed = spark.read.parquet(os.path.join(odd_dir, "feed_actions.parquet"))
+    feed.repartition(3).write.parquet(os.path.join(folder, "feed_actions.parquet"))
+    out = str(tmp_path / "merge")
+    got = ST.user_daily_activity_merge(spark, folder, out=out)
+    assert_same(got, duck(odd_dir, ST.USER_DAILY_ACTIVITY_MERGE_SQL), ["user_id", "day"])
+    merged = spark.read.parquet(f"{out}/_merged").count()
+    assert merged == len([f for f in os.listdir(os.path.join(folder, "feed_actions.parquet")) if f.endswith(".parquet")])
+    again = ST.user_daily_activity_merge(spark, folder, out=out)
+    assert_same(again, got.toPandas(), ["user_id", "day"])
