@@ -7,7 +7,9 @@ resumes from the checkpoint without losing or repeating rows.
 
 * ``ingest_feed``: good rows, de-duplicated across all batches, appended to
   a table partitioned by ``event_date``; bad rows go to a quarantine table
-  with a reason. The file sink's commit log makes the appends exactly-once.
+  with a reason. Good rows are checked against the stored days they touch,
+  so a replayed batch adds nothing; the quarantine file sink's commit log
+  makes its appends exactly-once.
 * ``stream_hourly_actions`` / ``stream_daily_users`` / ``stream_hourly_senders``:
   running aggregates in complete mode, each micro-batch replacing the
   published table. Late rows update their own hour or day; no watermark
@@ -22,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.calendar import day_of, hour_start
-from cadence.session import ensure_utc, is_directory
+from cadence.operators.quantiles import nsjoin
+from cadence.session import ensure_utc, is_directory, path_exists
 from cadence.sources.tables import SCHEMAS, table_path
 
 FEED_COLUMNS = ["user_id", "post_id", "action", "time", "os"]
@@ -51,16 +54,43 @@ def bad_reason() -> F.Column:
             .when(~F.col("action").isin("view", "like") | F.col("action").isNull(), F.lit("unknown action")))
 
 
-def ingest_feed(spark: SparkSession, tables_dir: str, out: str) -> tuple[str, str]:
-    """Run the ingest until the available input is consumed; return (clean, quarantine) paths."""
-    src = feed_stream(spark, tables_dir).withColumn("_reason", bad_reason())
-    good = (src.where(F.col("_reason").isNull()).select(*FEED_COLUMNS)
-            .dropDuplicates(FEED_COLUMNS)
-            .withColumn("event_date", day_of("time")))
+def _append_new_rows(clean_path: str):
+    """foreachBatch writer: append the batch's good rows not already stored.
+
+    Repeats inside the batch are dropped first; repeats of earlier batches are
+    found by an anti-join against only the ``event_date`` partitions the batch
+    touches. The de-duplication memory is the table itself, not streaming
+    state, so it does not grow with the history. A replayed batch finds all
+    its rows stored and appends nothing.
+    """
+    def write(batch: DataFrame, _epoch: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates(FEED_COLUMNS).withColumn("event_date", day_of("time")).persist()
+        try:
+            days = [r.event_date for r in rows.select("event_date").distinct().collect()]
+            if not days:
+                return
+            fresh = rows
+            if path_exists(spark, clean_path):
+                seen = spark.read.parquet(clean_path).where(F.col("event_date").isin(days))
+                fresh = nsjoin(rows, seen.select(*FEED_COLUMNS, "event_date"), FEED_COLUMNS + ["event_date"],
+                               "left_anti")
+            fresh.write.mode("append").partitionBy("event_date").parquet(clean_path)
+        finally:
+            rows.unpersist()
+    return write
+
+
+def ingest_feed(spark: SparkSession, tables_dir: str, out: str, max_files: int | None = None) -> tuple[str, str]:
+    """Run the ingest until the available input is consumed; return (clean, quarantine) paths.
+
+    ``max_files`` caps the files per micro-batch.
+    """
+    src = feed_stream(spark, tables_dir, max_files).withColumn("_reason", bad_reason())
+    good = src.where(F.col("_reason").isNull()).select(*FEED_COLUMNS)
     bad = src.where(F.col("_reason").isNotNull()).select(*FEED_COLUMNS, F.col("_reason").alias("reason"))
-    q1 = (good.writeStream.format("parquet").partitionBy("event_date")
-          .option("checkpointLocation", f"{out}/_checkpoints/clean").option("path", f"{out}/clean")
-          .outputMode("append").trigger(availableNow=True).start())
+    q1 = (good.writeStream.foreachBatch(_append_new_rows(f"{out}/clean"))
+          .option("checkpointLocation", f"{out}/_checkpoints/clean").trigger(availableNow=True).start())
     q2 = (bad.writeStream.format("parquet")
           .option("checkpointLocation", f"{out}/_checkpoints/quarantine").option("path", f"{out}/quarantine")
           .outputMode("append").trigger(availableNow=True).start())

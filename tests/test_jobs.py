@@ -94,3 +94,19 @@ def test_activity_merge_one_batch_per_file(spark, odd_dir, tmp_path):
     assert merged == len([f for f in os.listdir(os.path.join(folder, "feed_actions.parquet")) if f.endswith(".parquet")])
     again = ST.user_daily_activity_merge(spark, folder, out=out)
     assert_same(again, got.toPandas(), ["user_id", "day"])
+
+
+def test_stream_ingest_drops_repeats_across_batches(spark, odd_dir, tmp_path):
+    import os
+
+    from cadence.streaming.feed import ingest_feed
+    folder = str(tmp_path / "tables")
+    os.makedirs(folder)
+    feed = spark.read.parquet(os.path.join(odd_dir, "feed_actions.parquet"))
+    feed.repartition(3).write.parquet(os.path.join(folder, "feed_actions.parquet"))
+    out = str(tmp_path / "ing")
+    clean, _ = ingest_feed(spark, folder, out, max_files=1)
+    got = spark.read.parquet(clean).select("user_id", "post_id", "action", "time", "os", "event_date")
+    assert_same(got, duck(odd_dir, ST.FEED_ACTIONS_STREAM_INGEST_SQL))
+    ingest_feed(spark, folder, out, max_files=1)
+    assert spark.read.parquet(clean).count() == got.count()
