@@ -151,6 +151,9 @@ def bootstrap_quantile_replicates(
     """``(group, b, quantile)``: the q-quantile of each bootstrap replicate per group."""
     counts = value_counts_of(df, value, [group])
     reps = counts.select(group, "_v", "_c", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
+    # Spread the replicates before the weights are drawn; the window below is
+    # keyed the same way, so this is its only shuffle.
+    reps = reps.repartition(df.sparkSession.sparkContext.defaultParallelism, group, "b")
     u = keyed_uniform(seed, F.col(group), F.col("b"), F.col("_v"))
     weighted = reps.withColumn("_w", poisson_quantile(F.col("_c").cast("double"), u)).where(F.col("_w") > 0)
     w = Window.partitionBy(group, "b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)

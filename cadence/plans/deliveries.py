@@ -15,7 +15,7 @@ from cadence.operators import experiments as X
 from cadence.operators.cleaning import jitter
 from cadence.operators.quantiles import exact_quantiles, quantile_columns
 from cadence.operators.stats import box_stats, describe, histogram, with_totals
-from cadence.session import output_dir
+from cadence.session import output_dir, spread
 from cadence.sources.tables import read_table
 
 GROUPS = ("control", "test")
@@ -180,9 +180,11 @@ def aa_test_false_positive_rate(spark: SparkSession, tables_dir: str, splits: in
     """Share of salted random halvings of control orders that a Welch t-test rejects.
 
     Each order meets every salt inside its own task (an explode feeding a
-    partial aggregate), so only per-salt sums are shuffled.
+    partial aggregate), so only per-salt sums are shuffled. A narrow input is
+    spread over the cluster first so the salted copies are made in parallel.
     """
-    control = test_orders(spark, tables_dir).where(F.col("experiment_group") == "control")
+    control = spread(test_orders(spark, tables_dir).where(F.col("experiment_group") == "control")
+                     .select("order_id", "delivery_time"))
     salted = control.select("order_id", "delivery_time",
                             F.explode(F.sequence(F.lit(1), F.lit(splits))).alias("_s"))
     salt = F.concat(F.lit("aa-"), F.col("_s").cast("string"))

@@ -107,3 +107,15 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df, partitions: int | None = None):
+    """Round-robin ``df`` over the cluster's parallelism before a step multiplies its rows.
+
+    Small inputs arrive in one or a few partitions (one file, or a shuffle
+    that adaptive execution coalesced); exploding them there would run the
+    multiplied work in a few tasks. Inputs that are already that wide are
+    returned unchanged, so at scale this adds no shuffle.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
