@@ -44,3 +44,14 @@ def test_safe_corr_is_null_for_a_constant_side(spark):
     assert got.rx == pytest.approx(1.0)
     one = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
     assert one.agg(safe_corr("x", "y").alias("r")).first().r is None
+
+
+def test_spread_widens_only_narrow_inputs(spark):
+    from cadence.session import spread
+
+    narrow = spark.range(0, 1000, numPartitions=1)
+    wide = spark.range(0, 1000, numPartitions=12)
+    widened = spread(narrow, 4)
+    assert widened.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in widened.collect()) == list(range(1000))
+    assert spread(wide, 4) is wide
