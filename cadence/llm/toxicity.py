@@ -29,7 +29,7 @@ def features(word: str) -> list[str]:
     return ["=" + word] + [word[:n] for n in reversed(PREFIXES) if len(word) > n]
 
 
-def telling_features(toxic: list[list[str]], clean: list[list[str]], precision: float = 0.97, least: int = 5) -> list[str]:
+def telling_features(toxic: list[list[str]], clean: list[list[str]], precision: float = 0.99, least: int = 5) -> list[str]:
     """Features that occur in toxic documents and hardly in clean ones.
 
     Each must follow at least ``least`` different words: what is merely part of
@@ -42,8 +42,7 @@ def telling_features(toxic: list[list[str]], clean: list[list[str]], precision:
     against: Counter = Counter()
     for words in clean:
         against.update({f for w in set(words) for f in features(w)} & support.keys())
-    weight = len(toxic) / max(1, len(clean))
-    before = {f: set() for f, n in support.items() if n >= precision * (n + weight * against[f])}
+    before = {f: set() for f, n in support.items() if n >= precision * (n + against[f])}
     endings = {f: set() for f in before}
     for words in toxic:
         for last, word in zip(["", *words], words):
