@@ -9,7 +9,6 @@ what each task holds however much trusted text there is.
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -142,15 +141,9 @@ class HashedModel:
                 if into is not None:
                     into[bucket[seen]] = np.log(np.minimum(values[seen], 0.999999))
 
-    def packed(self) -> bytes:
-        out = io.BytesIO()
-        np.savez_compressed(out, p=self.p, backoff=self.backoff)
-        return out.getvalue()
-
 
 def _scored(batches: Iterator[pa.RecordBatch], packed, bits: int) -> Iterator[pa.RecordBatch]:
-    tables = np.load(io.BytesIO(packed.value))
-    p, backoff = tables["p"], tables["backoff"]
+    p, backoff = packed.value  # a worker process reads them once, for all its tasks
     order, shift = len(backoff), np.uint64(64 - bits)
     for batch in batches:
         means, sizes = [], []
@@ -174,7 +167,8 @@ def _scored(batches: Iterator[pa.RecordBatch], packed, bits: int) -> Iterator[pa
 
 def log_perplexities(docs: DataFrame, trusted: DataFrame, order: int = ORDER, bits: int = BUCKET_BITS) -> DataFrame:
     """``(doc_id, text_key, lang, n_chars, log_perplexity)`` per row of ``docs``; an empty text has 0 in both."""
-    packed = docs.sparkSession.sparkContext.broadcast(HashedModel(kneser_ney(trusted, order), order, bits).packed())
+    model = HashedModel(kneser_ney(trusted, order), order, bits)
+    packed = docs.sparkSession.sparkContext.broadcast((model.p, model.backoff))
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "lang", F.col("text").cast("string").alias("text")).mapInArrow(
         lambda b: _scored(b, packed, bits), "doc_id long, text_key long, lang string, n_chars long, log_perplexity double")
 
