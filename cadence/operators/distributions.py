@@ -114,34 +114,31 @@ def qq_geometric(df: DataFrame, value: str, points: int = 1000) -> DataFrame:
     return grid.select((F.col("_pi") / F.lit(float(points))).alias("p"), theo.alias("theoretical"), "sample")
 
 
+def poisson_cdf(rate: float) -> tuple[int, np.ndarray]:
+    """The Poisson CDF from the first count on whose probability matters.
+
+    Probabilities follow from each other by the ratio ``rate / k``, so their
+    logarithms are running sums; scaling them to a total of one makes any rate
+    exact, however small the probability of zero is.
+    """
+    reach = 12 * np.sqrt(rate) + 25
+    first = max(0, int(rate - reach))
+    k = np.arange(first + 1, int(rate + reach) + 1)
+    logs = np.concatenate([[0.0], np.cumsum(np.log(rate / k))])
+    p = np.exp(logs - logs.max())
+    return first, np.cumsum(p) / p.sum()
+
+
 @pandas_udf(LongType())
 def poisson_quantile(lam: pd.Series, u: pd.Series) -> pd.Series:
-    """Inverse Poisson CDF at u for rate lam (exact for lam <= 1000, normal-corrected above)."""
-    lam_a = lam.to_numpy(dtype=float)
-    u_a = u.to_numpy(dtype=float)
-    out = np.zeros(lam_a.size, dtype=np.int64)
-    small = lam_a <= 1000
-    if small.any():
-        ls, us = lam_a[small], u_a[small]
-        k = np.zeros(ls.size)
-        pmf = np.exp(-ls)
-        cdf = pmf.copy()
-        active = cdf < us
-        kmax = int(np.max(ls + 12 * np.sqrt(ls) + 25))
-        step = 0
-        while active.any() and step < kmax:
-            step += 1
-            pmf = np.where(active, pmf * ls / step, pmf)
-            cdf = np.where(active, cdf + pmf, cdf)
-            k = np.where(active, k + 1, k)
-            active = active & (cdf < us)
-        out[small] = k.astype(np.int64)
-    big = ~small
-    if big.any():
-        lb, ub = lam_a[big], u_a[big]
-        z = normal_ppf(np.clip(ub, 1e-15, 1 - 1e-15))
-        k = np.floor(lb + np.sqrt(lb) * z + (z * z - 1.0) / 6.0 + 0.5)
-        out[big] = np.maximum(k, 0).astype(np.int64)
+    """Inverse Poisson CDF at u for rate lam."""
+    rates, u_a = lam.to_numpy(dtype=float), u.to_numpy(dtype=float)
+    out = np.zeros(rates.size, dtype=np.int64)
+    order = np.argsort(rates, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(rates[order])) + 1):
+        if own.size and rates[own[0]] > 0:
+            first, cdf = poisson_cdf(rates[own[0]])
+            out[own] = first + np.minimum(np.searchsorted(cdf, u_a[own]), cdf.size - 1)
     return pd.Series(out)
 
 

@@ -26,7 +26,7 @@ from cadence.operators.profiling import column_duplicates, null_profile
 from cadence.operators.quantiles import nsjoin, quantile_columns
 from cadence.operators.stats import histogram, with_totals
 from cadence.session import materialize, output_dir
-from cadence.sources.sinks import write_by_period
+from cadence.sources.sinks import replace_table
 from cadence.sources.tables import read_table
 
 DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -78,7 +78,7 @@ def measurements_clean_load(spark: SparkSession, tables_dir: str, out: str | Non
     prof.coalesce(1).write.mode("overwrite").parquet(f"{out}/profile")
     clean, bad = split_measurements(raw)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    write_by_period(clean, f"{out}/clean", "day")
+    replace_table(clean, f"{out}/clean", ["day"])
     return spark.read.parquet(f"{out}/clean").select("numeric", "ts", "string", "user_ids", "day")
 
 

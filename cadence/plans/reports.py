@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cadence.functions.calendar import as_date, date_lit, day_of, trailing_days
 from cadence.operators import product as P
 from cadence.session import output_dir, path_exists
-from cadence.sources.sinks import write_report
+from cadence.sources.sinks import write_report, write_report_date
 from cadence.sources.tables import read_table
 
 AS_OF = "2025-12-01"
@@ -52,7 +52,7 @@ def daily_kpi_digest_job(spark: SparkSession, tables_dir: str, as_of: str = AS_O
     out = out or output_dir(spark, "daily_kpi_digest", tables_dir)
     feed = read_table(spark, tables_dir, "feed_actions")
     d = as_date(as_of)
-    write_report(kpi_report_rows(feed, [d]), out)
+    write_report_date(kpi_report_rows(feed, [d]), out, d)
     return spark.read.parquet(out).where(F.col("report_date") == date_lit(d)).select(*REPORT_COLUMNS)
 
 
@@ -126,6 +126,6 @@ def business_report_job(
     parts = []
     for metric, df in business_metrics(feed, messages, as_of, now).items():
         rows = df.select(d.alias("report_date"), F.lit(metric).alias("metric"), "period_start", "segment", "value")
-        write_report(rows, f"{out}/{metric}")
+        write_report_date(rows, f"{out}/{metric}", as_date(as_of))
         parts.append(spark.read.parquet(f"{out}/{metric}").where(F.col("report_date") == d).select(*BUSINESS_COLUMNS))
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import retail as R
 from cadence.session import output_dir
-from cadence.sources.sinks import write_partitioned
+from cadence.sources.sinks import replace_table
 from cadence.sources.tables import read_table
 
 
@@ -37,7 +37,7 @@ def retail_lines_clean_load(spark: SparkSession, tables_dir: str, out: str | Non
     out = out or output_dir(spark, "retail_lines_clean_load", tables_dir)
     clean, bad = R.split_lines(_lines(spark, tables_dir))
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    write_partitioned(clean, f"{out}/clean", ["year", "month"])
+    replace_table(clean, f"{out}/clean", ["year", "month"])
     cols = ["invoice_no", "stock_code", "description", "quantity", "invoice_ts", "unit_price", "customer_id",
             "country", "revenue", "invoice_date", "year", "quarter", "month", "iso_week", "day", "weekday",
             "is_cancelled"]

@@ -97,7 +97,9 @@ def user_daily_activity_merge(
     arrives, so each merge is one full-width Spark job and the number of jobs
     follows the number of arrivals, not the number of rows. ``batch_rows``
     splits files further into runs of that many rows. Batches already merged
-    are recorded in a small log and skipped on restart.
+    are recorded in a small log with their size and skipped on restart; with
+    another size they are merged again, which changes nothing, as stored rows
+    are recognised.
     """
     out = out or output_dir(spark, "user_daily_activity_merge", tables_dir)
     store, activity, log = f"{out}/rows", f"{out}/activity", f"{out}/_merged"
@@ -106,12 +108,13 @@ def user_daily_activity_merge(
     batches = sorted((r._file, r._batch) for r in feed.select("_file", "_batch").distinct().collect())
     done = set()
     if path_exists(spark, log):
-        done = {(r.file, r.batch) for r in spark.read.parquet(log).collect()}
+        logged = spark.read.schema("file string, batch long, batch_rows long").parquet(log)
+        done = {(r.file, r.batch) for r in logged.where(F.col("batch_rows") == (batch_rows or 0)).collect()}
     for f, b in batches:
         if (f, b) in done:
             continue
         merge_batch(spark, feed.where((F.col("_file") == f) & (F.col("_batch") == b)), store, activity)
-        spark.createDataFrame([(f, int(b))], "file string, batch long").write.mode("append").parquet(log)
+        spark.createDataFrame([(f, int(b), batch_rows or 0)], "file string, batch long, batch_rows long").write.mode("append").parquet(log)
     return spark.read.parquet(activity).select("user_id", "day", "views", "likes", "first_time", "last_time")
 
 

@@ -9,24 +9,34 @@ half-written partition.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
+def _write(df: DataFrame, path: str, partition_cols: list[str], mode: str) -> None:
+    """Overwrite whole tables ("static") or the partitions at hand ("dynamic").
+
+    The rebalance hint gathers each partition's rows and splits large ones over
+    several tasks and files.
+    """
+    (
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
+
+
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` replacing only the partitions it contains."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.repartition(*partition_cols)
-            .write.mode("overwrite")
-            .partitionBy(*partition_cols)
-            .format(fmt)
-            .save(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    _write(df, path, partition_cols, "dynamic")
+
+
+def replace_table(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write a full load: partitions that are no longer in the input go too."""
+    _write(df, path, partition_cols, "static")
 
 
 def write_report(df: DataFrame, path: str) -> None:
@@ -34,13 +44,6 @@ def write_report(df: DataFrame, path: str) -> None:
     write_partitioned(df, path, ["report_date"])
 
 
-def write_by_period(df: DataFrame, path: str, period_col: str = "day") -> None:
-    """Lay rows out by a period column so later filters on it prune files."""
-    write_partitioned(df, path, [period_col])
-
-
-def append_table(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
+def write_report_date(df: DataFrame, path: str, date: dt.date) -> None:
+    """Publish one date's rows, which may be none: an empty rerun leaves an empty partition, not the old one."""
+    df.drop("report_date").coalesce(1).write.mode("overwrite").parquet(f"{path}/report_date={date.isoformat()}")
