@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadence.operators.timeseries import bounded_broadcast
+
 #: Spellings that mean the same in a licence; the first becomes the second.
 EQUIVALENTS = {
     "licence": "license", "licenced": "licensed", "licences": "licenses", "sublicence": "sublicense",
@@ -58,12 +60,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     digests = license_digests(known or docs.sparkSession.createDataFrame(NOTICES, "license_id string, text string"))
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), text.alias("text"))
-    parts = F.array_distinct(F.concat(F.split("text", r"\n"), F.split("text", r"\n[^\S\n]*\n\s*")))
-    whole = rows.select("doc_id", "text_key", F.lit(True).alias("is_whole"), "text")
-    pieces = rows.select("doc_id", "text_key", F.lit(False).alias("is_whole"), F.explode(parts).alias("text"))
+    # Most texts have one paragraph, which is the whole text and then read once.
+    parts = F.array_distinct(F.concat(F.array("text"), F.split("text", r"\n"), F.split("text", r"\n[^\S\n]*\n\s*")))
     found = (
-        whole.unionByName(pieces).select("doc_id", "text_key", "is_whole", F.sha2(canonical(F.col("text")), 256).alias("digest"))
-        .join(digests, "digest")
+        rows.select("doc_id", "text_key", F.posexplode(parts).alias("part", "text"))
+        .select("doc_id", "text_key", (F.col("part") == 0).alias("is_whole"), F.sha2(canonical(F.col("text")), 256).alias("digest"))
+        .join(bounded_broadcast(digests), "digest")
         .groupBy(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"))
         .agg(F.max(F.when(F.col("is_whole"), F.col("license_id"))).alias("text_license"),
              F.array_join(F.array_sort(F.collect_set("license_id")), ",").alias("licenses"))
