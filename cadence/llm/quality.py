@@ -9,7 +9,9 @@ what each task holds however much trusted text there is.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -142,8 +144,22 @@ class HashedModel:
                     into[bucket[seen]] = np.log(np.minimum(values[seen], 0.999999))
 
 
+def _packed(model: HashedModel) -> bytes:
+    """The tables, compressed: mostly zeros, they would else fill the disks of all executors."""
+    out = io.BytesIO()
+    np.savez_compressed(out, p=model.p, backoff=model.backoff)
+    return out.getvalue()
+
+
+@lru_cache(1)
+def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The tables again; a worker process unpacks them once for all its tasks."""
+    tables = np.load(io.BytesIO(packed))
+    return tables["p"], tables["backoff"]
+
+
 def _scored(batches: Iterator[pa.RecordBatch], packed, bits: int) -> Iterator[pa.RecordBatch]:
-    p, backoff = packed.value  # a worker process reads them once, for all its tasks
+    p, backoff = _unpacked(packed.value)
     order, shift = len(backoff), np.uint64(64 - bits)
     for batch in batches:
         means, sizes = [], []
@@ -167,8 +183,7 @@ def _scored(batches: Iterator[pa.RecordBatch], packed, bits: int) -> Iterator[pa
 
 def log_perplexities(docs: DataFrame, trusted: DataFrame, order: int = ORDER, bits: int = BUCKET_BITS) -> DataFrame:
     """``(doc_id, text_key, lang, n_chars, log_perplexity)`` per row of ``docs``; an empty text has 0 in both."""
-    model = HashedModel(kneser_ney(trusted, order), order, bits)
-    packed = docs.sparkSession.sparkContext.broadcast((model.p, model.backoff))
+    packed = docs.sparkSession.sparkContext.broadcast(_packed(HashedModel(kneser_ney(trusted, order), order, bits)))
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "lang", F.col("text").cast("string").alias("text")).mapInArrow(
         lambda b: _scored(b, packed, bits), "doc_id long, text_key long, lang string, n_chars long, log_perplexity double")
 
