@@ -12,37 +12,82 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from cadence.operators.timeseries import bounded_broadcast
 from cadence.session import materialize
 
 
-class WordTokens(dict):
-    """Token ids of white-space separated words, as little-endian 32-bit bytes.
+#: Words whose ids a worker process remembers.
+KNOWN_WORDS = 1_000_000
+#: Bytes of text that one step turns into ids.
+STEP_BYTES = 8_000_000
 
-    For tokenizers that never join characters across white space, the ids of a
-    text are those of its words in order; repeated words are looked up.
+
+class WordTokens:
+    """Token ids of texts, looked up by word.
+
+    For tokenizers that lower-case, drop white space and split letters from
+    other signs: the ids of a text are those of its words in order, so each new
+    word is encoded once. A word of letters only skips the rules that cannot
+    change it.
     """
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-
-    def ids(self, text: str) -> bytes:
-        words = text.encode().split()  # at ASCII white space only
-        new = [w for w in dict.fromkeys(words) if w not in self]
-        if len(self) + len(new) > 1_000_000:
-            self.clear()
-            new = list(dict.fromkeys(words))
-        for word, encoded in zip(new, self._tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self[word] = np.array(encoded.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks themselves run side by side
+        self._whole, self._letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self._letters.normalizer = normalizers.Lowercase()
+        self._letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if w.isalpha() and is_normalized("NFC", w)]
+        other = set(words).difference(plain)
+        special = [w for w in other if "<|" in w]  # special tokens do not say which word they came from
+        for word, encoded in zip(special, self._whole.encode_batch(special, add_special_tokens=False)):
+            self._known[word] = np.array(encoded.ids, "<u4").tobytes()
+        for tokenizer, group in ((self._letters, plain), (self._whole, list(other.difference(special)))):
+            for start in range(0, len(group), 1000):
+                some = group[start : start + 1000]
+                encoded = tokenizer.encode_batch([some], is_pretokenized=True, add_special_tokens=False)[0]
+                ids = np.array(encoded.ids, "<u4").tobytes()
+                ends = (np.cumsum(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))) * 4).tolist()
+                self._known.update((word, ids[a:b]) for word, a, b in zip(some, [0, *ends], ends))
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, and where each text's begin, with the end as last entry."""
+        # A full stop or comma after a letter is a word of its own: fewer different words to encode.
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"(\pL)([.,])", r"\1 \2"))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        new = [w for w in words if w not in self._known]
+        if len(self._known) + len(new) > KNOWN_WORDS:
+            self._known.clear()
+            new = words
+        self._learn(new)
+        parts = [self._known[w] for w in words]
+        pool = np.frombuffer(b"".join(parts), "<u4")
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        at = coded.indices.to_numpy()
+        own = sizes[at]
+        ends = np.concatenate([[0], np.cumsum(own)])
+        ids = pool[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], own)]
+        return ids, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+
+
+@lru_cache(1)
+def word_tokens(path: str) -> WordTokens:
+    """One table of words for all tasks of a worker process."""
+    return WordTokens(path)
 
 
 def best_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -93,14 +138,25 @@ def packing_plan(counts: dict[int, int], capacity: int) -> tuple[np.ndarray, int
     return np.array(sorted(rows), np.int64).reshape(-1, 5), sequence
 
 
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Ids and texts, NULL as empty, in runs of about STEP_BYTES; a longer text is part of one run."""
+    for batch in batches:
+        texts = pc.fill_null(batch.column(1), "")
+        step = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // STEP_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(texts)]
+        for low, high in zip(edges, edges[1:]):
+            yield batch.column(0).slice(low, high - low), texts.slice(low, high - low)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
-    tokens, ranks = WordTokens(path), np.zeros(capacity + 1, np.int64)
+    tokens, ranks = word_tokens(path), np.zeros(capacity + 1, np.int64)
     end, part = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "rank"] + ["ids"] * with_ids
-    for batch in batches:
+    for doc_ids, texts in _steps(batches):
         rows = []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = tokens.ids(text.as_py() or "") + end
+        found, starts = tokens.ids(texts)
+        for doc_id, low, high in zip(doc_ids.to_pylist(), starts.tolist(), starts[1:].tolist()):
+            ids = found[low:high].tobytes() + end
             size = len(ids) // 4
             for start in range(0, size, capacity):
                 piece = ids[4 * start : 4 * (start + capacity)]
