@@ -30,15 +30,24 @@ from cadence.operators.quantiles import _by_cols, exact_quantiles, nsjoin, ranke
 from cadence.operators.stats import safe_corr, with_totals
 
 
+#: Ranks of one value that are made at a time.
+TIED_RANKS = 10_000
+
+
 def ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., i, value, n)``: every non-null value with its 1-based rank in its group."""
+    """``(by..., i, value, n)``: every non-null value with its 1-based rank in its group.
+
+    The ranks of a value that occurs very often are made in pieces by several tasks.
+    """
     src, keys = _by_cols(df, by)
     counts = value_counts_of(src, value, keys)
     ranked, offsets = ranked_values(counts, keys)
     sizes = offsets.groupBy(*keys).agg(F.first("_n").alias("n"))
-    rows = ranked.select(*keys, F.col("_v").alias("value"),
-                         F.explode(F.sequence(F.col("_start"), F.col("_end"))).alias("i"))
-    out = nsjoin(rows, sizes, keys).select(*keys, F.col("i").cast("long").alias("i"), "value", "n")
+    pieces = nsjoin(ranked, sizes, keys).select(
+        *keys, "n", F.col("_v").alias("value"), "_end",
+        F.explode(F.sequence(F.col("_start"), F.col("_end"), F.lit(TIED_RANKS).cast("long"))).alias("_from"),
+    ).repartition("value", "_from")
+    out = pieces.withColumn("i", F.explode(F.sequence("_from", F.least(F.col("_end"), F.col("_from") + TIED_RANKS - 1)))).select(*keys, F.col("i").cast("long").alias("i"), "value", "n")
     return out.drop("_qgrp") if not by else out
 
 

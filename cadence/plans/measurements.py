@@ -300,7 +300,7 @@ FROM x GROUP BY arm
 
 
 def _experiment(spark, tables_dir):
-    return materialize(experiment_rows(clean_with_arms(spark, tables_dir)))
+    return experiment_rows(clean_with_arms(spark, tables_dir))
 
 
 def game_ab_test_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -321,7 +321,7 @@ def game_ab_test_job(spark: SparkSession, tables_dir: str, out: str | None = Non
 
 def levene_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median-centred Levene test across arms on the experiment rows."""
-    return X.levene(_experiment(spark, tables_dir), "arm", "numeric")
+    return X.levene(materialize(_experiment(spark, tables_dir)), "arm", "numeric")  # medians first, then distances
 
 
 def anova_f_test(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,10 +405,11 @@ FROM a GROUP BY GROUPING SETS ((arm), ())
 
 def normal_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """mean -/+ 1.959964 population std per arm and overall (arm NULL)."""
-    rows = _with_overall(clean_with_arms(spark, tables_dir).where(F.col("numeric").isNotNull()))
+    rows = clean_with_arms(spark, tables_dir).where(F.col("numeric").isNotNull())
     z = 1.959964
-    out = rows.groupBy("arm").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("numeric").alias("mean"), F.stddev_pop("numeric").alias("std"))
+    out = rows.rollup("arm").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("numeric").alias("mean"), F.stddev_pop("numeric").alias("std"),
+        F.grouping("arm").alias("overall")).where("overall = 1 OR arm IS NOT NULL")
     return out.select("arm", "n", "mean", "std", (F.col("mean") - z * F.col("std")).alias("low"),
                       (F.col("mean") + z * F.col("std")).alias("high"))
 

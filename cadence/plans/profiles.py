@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import profiling as PR
-from cadence.sources.tables import INPUT_TABLES, read_table
+from cadence.sources.tables import INPUT_TABLES, read_table, table_path
 
 
 def _stack(parts: list[DataFrame]) -> DataFrame:
@@ -24,8 +24,9 @@ def _each(spark, tables_dir, fn, nan_as_null: bool = True) -> DataFrame:
 
 
 def table_shape_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count, column count and the type of every column of each input."""
-    return _each(spark, tables_dir, PR.shape).select(
+    """Row count, column count and the type of every column of each input, as it is stored."""
+    stored = [PR.shape(spark.read.parquet(table_path(tables_dir, name)), name) for name in INPUT_TABLES]
+    return _stack(stored).select(
         "table_name", "column_name", "position", "data_type", "rows", "columns")
 
 

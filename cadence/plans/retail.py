@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cadence.operators import retail as R
 from cadence.session import output_dir
 from cadence.sources.sinks import replace_table
-from cadence.sources.tables import read_table
+from cadence.sources.tables import read_csv, read_table
 
 
 def _lines(spark, tables_dir):
@@ -32,10 +32,16 @@ WITH l AS (
 """
 
 
-def retail_lines_clean_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Type the raw export, quarantine bad lines and publish by year and month."""
+def retail_lines_clean_load(
+    spark: SparkSession, tables_dir: str, out: str | None = None, csv: str | None = None, encoding: str = "ISO-8859-1"
+) -> DataFrame:
+    """Type the raw export, quarantine bad lines and publish by year and month.
+
+    With ``csv``, the lines come from that headed export instead of the stored table.
+    """
     out = out or output_dir(spark, "retail_lines_clean_load", tables_dir)
-    clean, bad = R.split_lines(_lines(spark, tables_dir))
+    lines = read_csv(spark, csv, "retail_lines", encoding) if csv else _lines(spark, tables_dir)
+    clean, bad = R.split_lines(lines)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     replace_table(clean, f"{out}/clean", ["year", "month"])
     cols = ["invoice_no", "stock_code", "description", "quantity", "invoice_ts", "unit_price", "customer_id",

@@ -24,9 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
     The folder named by ``spark.checkpoint.dir`` is used as is. When the
-    session has none (a local test session), a fresh private folder is made
-    and registered, so that ``checkpoint()`` and the jobs have somewhere to
-    write.
+    session has none, a local session gets a fresh private folder, so that
+    ``checkpoint()`` and the jobs have somewhere to write; a cluster, whose
+    machines would not share it, raises ``ValueError``.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -36,6 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="cadence-ckpt-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")
