@@ -8,6 +8,10 @@ exact repeated records kept once and the night maintenance hours 01:00 to
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -431,20 +435,23 @@ def measurement_value_histogram(spark: SparkSession, tables_dir: str, bins: int
 def kde_density(spark: SparkSession, tables_dir: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of clean values on a fixed grid (Scott's bandwidth).
 
-    Every value meets the fixed grid inside its own task (an explode of
-    ``points`` grid indices feeding a partial aggregate), so only
-    ``points`` partial sums per task are shuffled.
+    Each task adds up its values' kernels at the grid points and passes on
+    ``points`` sums. Without values there are no rows; the density of equal
+    values is NULL.
     """
-    vals = clean_measurements(spark, tables_dir).where(F.col("numeric").isNotNull()).select(
-        F.col("numeric").alias("_x"))
-    params = vals.agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("a"), F.max("_x").alias("b"),
-                      F.stddev_samp("_x").alias("s"))
-    params = params.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
-    grid = with_totals(vals, params).select(
-        "_x", "n", "a", "b", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("g"))
-    x_g = F.col("a") + F.col("g") * (F.col("b") - F.col("a")) / F.lit(float(points - 1))
-    u = (x_g - F.col("_x")) / F.col("h")
-    dens = grid.groupBy("g").agg(
-        F.first(x_g).alias("x"),
-        (F.sum(F.exp(-u * u / 2.0)) / (F.first("n") * F.first("h") * F.lit(2.5066282746310002))).alias("density"))
-    return dens.select(F.col("g").cast("int").alias("g"), "x", "density")
+    vals = clean_measurements(spark, tables_dir).where(F.col("numeric").isNotNull()).select("numeric")
+    n, low, high, std = vals.agg(F.count("numeric"), F.min("numeric"), F.max("numeric"), F.stddev_samp("numeric")).first()
+    width = (std or 0.0) * max(n, 1) ** -0.2
+    grid = np.linspace(low, high, points) if n else np.empty(0)
+
+    def kernel_sums(batches):
+        sums = np.zeros(len(grid))
+        for batch in batches:
+            x = batch["numeric"].to_numpy()
+            for i, at in enumerate(grid):
+                sums[i] += np.exp(-0.5 * ((at - x) / width) ** 2).sum() if width else np.nan
+        yield pd.DataFrame({"g": np.arange(len(grid)), "x": grid, "s": sums})
+
+    scale = n * width * math.sqrt(2 * math.pi)
+    return vals.mapInPandas(kernel_sums, "g int, x double, s double").groupBy("g", "x").agg(
+        (F.sum(F.nanvl("s", F.lit(None).cast("double"))) / F.lit(scale or None).cast("double")).alias("density"))

@@ -172,3 +172,18 @@ def test_rolling_mean_any_bucket_width_matches_brute_force(spark, bucket_seconds
     for g, w in zip(got, want):
         assert g[:2] == w[:2] and g[3] == w[3]
         assert (g[2] is None and w[2] is None) or g[2] == pytest.approx(w[2], rel=1e-9)
+
+
+def test_kde_equals_the_sum_over_all_values(spark, sf001):
+    x = np.array([r[0] for r in Q.clean_measurements(spark, sf001).where("numeric IS NOT NULL").select("numeric").collect()])
+    width = x.std(ddof=1) * len(x) ** -0.2
+    for r in Q.kde_density(spark, sf001, points=7).collect():
+        assert r.x == pytest.approx(x.min() + r.g * (x.max() - x.min()) / 6)
+        assert r.density == pytest.approx(np.exp(-0.5 * ((r.x - x) / width) ** 2).sum() / (len(x) * width * np.sqrt(2 * np.pi)))
+
+
+def test_bayesian_means_example(spark):
+    got = {r.arm: r for r in X.bayesian_means(_arms(spark), "arm", "numeric").collect()}
+    # Means 2.5 and 5, sample variances 5/3 and 20/3, four rows each.
+    assert got[1].diff == pytest.approx(2.5) and got[1].diff_sd == pytest.approx((25 / 12) ** 0.5)
+    assert got[1].prob_better == pytest.approx(0.958368, abs=1e-5) and got[1].cohens_d == pytest.approx(2.5 / (25 / 6) ** 0.5)
