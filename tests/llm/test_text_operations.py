@@ -179,3 +179,15 @@ def test_licences_in_other_spellings(spark):
     docs = documents(spark, ["Text.\nLicenced under the APACHE License version 2.0", "Copyright 2020 Someone\nReleased under the MIT licence", None, "MIT"])
     found = {r.doc_id: (r.text_license, r.licenses) for r in licenses.scan_licenses(docs).collect()}
     assert found == {0: (None, "Apache-2.0"), 1: ("MIT", "MIT"), 2: (None, ""), 3: (None, ""), None: (None, "")}
+
+
+def test_full_licence_texts_are_known_alone_and_inside_others(spark):
+    full = {name: text for name, text in licenses.common_licenses() if len(text) > 500}
+    mit, bsd = full["MIT"].strip(), full["BSD-3-Clause"].strip()
+    unwrapped = re.sub(r"(?<=\S)\n(?=\S)", " ", mit)
+    docs = documents(spark, [
+        mit, f"A tool.\n\nMIT License\n\nCopyright (c) 2021 Someone\n\n{unwrapped}\nThe end.", full["GPL-3.0"], full["Apache-2.0"],
+        "# " + bsd.replace("University", "Acme Company").replace("REGENTS", "COPYRIGHT HOLDERS").replace("\n", "\n# "), mit[:700]])
+    found = {(r.doc_id, r.text_license, r.licenses) for r in licenses.scan_licenses(docs).collect()}
+    assert found == {(0, "MIT", "MIT"), (1, None, "MIT"), (2, "GPL-3.0", "GPL-3.0"), (3, "Apache-2.0", "Apache-2.0"),
+                     (4, "BSD-3-Clause", "BSD-3-Clause"), (5, None, ""), (None, None, "")}
