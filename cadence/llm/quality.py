@@ -3,15 +3,16 @@
 The model is an interpolated modified Kneser-Ney model over characters, so it
 judges spelling, markup debris, shouting and symbol noise in any language
 without a word list. Counts and probabilities are joins and aggregates over
-n-grams. The finished model is hashed into tables of fixed size, which bounds
-what each task holds however much trusted text there is.
+n-grams. The finished model is looked up by the 64-bit hash of each n-gram, in
+as many tables as its n-grams fill: what a task holds is bounded, and no n-gram
+is dropped or merged with another, however much trusted text there is.
 """
 
 from __future__ import annotations
 
 import io
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from cadence.session import materialize
 
 ORDER = 5
-#: Each table of the model has 2 ** BUCKET_BITS entries.
-BUCKET_BITS = 21
+#: Entries of the model that one table holds; a larger model has several.
+TABLE_ENTRIES = 4_000_000
 #: Characters that one step of counting or scoring holds.
 STEP_CHARS = 1_000_000
 
@@ -115,62 +116,90 @@ def kneser_ney(trusted: DataFrame, order: int = ORDER) -> DataFrame:
     return whole
 
 
-def _bucketed(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+def _keyed(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa.RecordBatch]:
+    """Each entry by the hash of its n-gram, with the table it belongs to; -1 stands for all tables.
+
+    Scoring a character takes n-grams that end with it and contexts that end
+    before it. All but the shortest hold the two characters before it, so these
+    choose the table, and one table is enough for any character.
+    """
     for batch in batches:
         size, grams = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-        bucket = np.zeros(len(size), np.int64)
+        is_context = np.isnan(batch.column(2).to_numpy(zero_copy_only=False))
+        key, table = np.zeros(len(size), np.uint64), np.full(len(size), -1)
         for own in np.unique(size[size > 0]):
             mine = np.flatnonzero(size == own)
             codes = np.frombuffer("".join(grams[i] for i in mine).encode("utf-32-le"), np.uint32)
-            bucket[mine] = (_gram_hashes(codes, int(own))[own - 1 :: own] >> np.uint64(64 - bits)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bucket), *batch.columns[2:]], ["size", "bucket", "p", "backoff"])
-
-
-class HashedModel:
-    """The model as arrays of logarithms by bucket; 0 marks an n-gram that was not seen."""
-
-    def __init__(self, model: DataFrame, order: int = ORDER, bits: int = BUCKET_BITS):
-        self.order, self.bits = order, bits
-        self.p = np.zeros((order + 1, 1 << bits), np.float32)
-        self.backoff = np.zeros((order, 1 << bits), np.float32)
-        rows = model.mapInArrow(lambda b: _bucketed(b, bits), "size int, bucket long, p double, backoff double")
-        sums = materialize(rows.groupBy("size", "bucket").agg(F.avg("p").cast("float").alias("p"), F.avg("backoff").cast("float").alias("backoff")))
-        for size in range(order + 1):
-            table = sums.where(F.col("size") == size).select("bucket", "p", "backoff").toArrow()
-            bucket, p, backoff = (c.to_numpy() for c in table.columns)
-            for values, into in ((p, self.p[size]), (backoff, self.backoff[size] if size < order else None)):
-                seen = ~np.isnan(values)
-                if into is not None:
-                    into[bucket[seen]] = np.log(np.minimum(values[seen], 0.999999))
-
-
-def _packed(model: HashedModel) -> bytes:
-    """The tables, compressed: mostly zeros, they would else fill the disks of all executors."""
+            key[mine] = _gram_hashes(codes, int(own))[own - 1 :: own]
+            if own > 1:
+                pairs = (_gram_hashes(codes, 2) % np.uint64(tables)).astype(int)
+                before = pairs[own - 2 :: own] if own > 2 else -1
+                table[mine] = np.where(is_context[mine], pairs[own - 1 :: own], before)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(table, pa.int32()), pa.array(key.view(np.int64)), *batch.columns[2:]], ["table", "key", "p", "backoff"])
+
+
+def _packed(entries: DataFrame) -> bytes:
+    """Keys and logarithms of the entries of one table; 0 marks what an n-gram does not have."""
+    rows = entries.groupBy("key").agg(F.max("p").alias("p"), F.max("backoff").alias("backoff")).select(
+        "key", *[F.coalesce(F.log(F.least(c, F.lit(0.999999))), F.lit(0.0)).cast("float").alias(c) for c in ("p", "backoff")]).toArrow()
     out = io.BytesIO()
-    np.savez_compressed(out, p=model.p, backoff=model.backoff)
+    np.savez(out, **{name: rows.column(name).to_numpy() for name in rows.column_names})
     return out.getvalue()
 
 
+class GramTable:
+    """Logarithms of probability and back-off weight by n-gram hash, in open addressing with the whole hash as key."""
+
+    def __init__(self, key: np.ndarray, p: np.ndarray, backoff: np.ndarray):
+        self.root = float(backoff[key == 0].sum())  # of the empty context
+        key, p, backoff = key.view(np.uint64)[key != 0], p[key != 0], backoff[key != 0]
+        bits = max(4 * len(key), 16).bit_length() - 1
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.key, self.p, self.backoff = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.float32), np.zeros(1 << bits, np.float32)
+        left, at = np.arange(len(key)), (key >> self.shift).astype(np.int64)
+        while len(left):
+            free = np.flatnonzero(self.key[at] == 0)
+            placed = free[np.unique(at[free], return_index=True)[1]]
+            for values, into in ((key, self.key), (p, self.p), (backoff, self.backoff)):
+                into[at[placed]] = values[left[placed]]
+            left, at = np.delete(left, placed), (np.delete(at, placed) + 1) & self.last
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash; an empty one for those that are not in the table."""
+        at = (hashes >> self.shift).astype(np.int64)
+        there = self.key[at]
+        other = np.flatnonzero((there != hashes) & (there != 0))
+        while len(other):
+            at[other] = (at[other] + 1) & self.last
+            there = self.key[at[other]]
+            other = other[(there != hashes[other]) & (there != 0)]
+        return at
+
+
 @lru_cache(1)
-def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The tables again; a worker process unpacks them once for all its tasks."""
-    tables = np.load(io.BytesIO(packed))
-    return tables["p"], tables["backoff"]
+def _unpacked(packed: bytes) -> GramTable:
+    """The table again; a worker process builds it once for all its tasks."""
+    return GramTable(**np.load(io.BytesIO(packed)))
 
 
-def _scored(batches: Iterator[pa.RecordBatch], packed, bits: int) -> Iterator[pa.RecordBatch]:
-    p, backoff = _unpacked(packed.value)
-    order, shift = len(backoff), np.uint64(64 - bits)
+def _scored(batches: Iterator[pa.RecordBatch], packed, order: int, table: int, tables: int) -> Iterator[pa.RecordBatch]:
+    """Score the characters that belong to one of the tables."""
+    model = _unpacked(packed.value)
     for batch in batches:
         means, sizes = [], []
         for texts in _steps(batch.column(3).to_pylist()):
             codes, starts = _codes(texts, order)
-            bucket = [None] + [(_gram_hashes(codes, n) >> shift).astype(np.int32) for n in range(1, order + 1)]
-            found = p[1][bucket[1]]
-            found = np.where(found == 0, backoff[0][0] - np.float32(np.log(1_114_112)), found)
+            at = model.find(_gram_hashes(codes, 1))
+            found = model.p[at]
+            found = np.where(found == 0, np.float32(model.root - np.log(1_114_112)), found)
             for size in range(2, order + 1):
-                exact = p[size][bucket[size]]
-                found = np.where(exact == 0, found + backoff[size - 1][np.roll(bucket[size - 1], 1)], exact)
+                left = np.roll(model.backoff[at], 1)
+                at = model.find(_gram_hashes(codes, size))
+                exact = model.p[at]
+                found = np.where(exact == 0, found + left, exact)
+            if tables > 1:
+                found = np.where(np.roll(_gram_hashes(codes, 2), 1) % np.uint64(tables) == table, found, 0)
             sums = np.concatenate([[0.0], np.cumsum(found, dtype=np.float64)])
             lengths = np.array([len(t) for t in texts])
             sizes.append(lengths)
@@ -181,11 +210,28 @@ def _scored(batches: Iterator[pa.RecordBatch], packed, bits: int) -> Iterator[pa
                 ["doc_id", "text_key", "lang", "n_chars", "log_perplexity"])
 
 
-def log_perplexities(docs: DataFrame, trusted: DataFrame, order: int = ORDER, bits: int = BUCKET_BITS) -> DataFrame:
+def log_perplexities(docs: DataFrame, trusted: DataFrame, order: int = ORDER, table_entries: int = TABLE_ENTRIES) -> DataFrame:
     """``(doc_id, text_key, lang, n_chars, log_perplexity)`` per row of ``docs``; an empty text has 0 in both."""
-    packed = docs.sparkSession.sparkContext.broadcast(_packed(HashedModel(kneser_ney(trusted, order), order, bits)))
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "lang", F.col("text").cast("string").alias("text")).mapInArrow(
-        lambda b: _scored(b, packed, bits), "doc_id long, text_key long, lang string, n_chars long, log_perplexity double")
+    model = materialize(kneser_ney(trusted, order))
+    tables = max(1, -(-model.count() // table_entries))
+    entries = model.mapInArrow(lambda b: _keyed(b, tables), "table int, key long, p double, backoff double")
+    entries = materialize(entries) if tables > 1 else entries
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "lang", F.col("text").cast("string").alias("text"))
+
+    def scored(table: int) -> DataFrame:
+        packed = docs.sparkSession.sparkContext.broadcast(_packed(entries.where(F.col("table").isin(-1, table))))
+        return rows.mapInArrow(lambda b: _scored(b, packed, order, table, tables),
+                               "doc_id long, text_key long, lang string, n_chars long, log_perplexity double")
+
+    parts = [scored(table) for table in range(tables)]
+    if tables == 1:
+        return parts[0]
+    # Repeated rows add up to a multiple and are then repeated again.
+    copies = (F.col("parts") / tables).cast("int")
+    return reduce(DataFrame.unionByName, parts).groupBy("doc_id", "text_key", "lang", "n_chars").agg(
+        F.sum("log_perplexity").alias("total"), F.count("*").alias("parts")).select(
+        "doc_id", "text_key", "lang", "n_chars", (F.col("total") / copies).alias("log_perplexity"),
+        F.explode(F.array_repeat(F.lit(0), copies)).alias("copy")).drop("copy")
 
 
 def quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, prior_chars: int = 200) -> DataFrame:

@@ -191,3 +191,29 @@ def test_full_licence_texts_are_known_alone_and_inside_others(spark):
     found = {(r.doc_id, r.text_license, r.licenses) for r in licenses.scan_licenses(docs).collect()}
     assert found == {(0, "MIT", "MIT"), (1, None, "MIT"), (2, "GPL-3.0", "GPL-3.0"), (3, "Apache-2.0", "Apache-2.0"),
                      (4, "BSD-3-Clause", "BSD-3-Clause"), (5, None, ""), (None, None, "")}
+
+
+def test_every_unseen_n_gram_backs_off_in_a_large_model(spark):
+    rng = np.random.default_rng(11)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+    trusted = spark.createDataFrame([("".join(rng.choice(letters, 10_000)),) for _ in range(30)], "text string").localCheckpoint()
+    texts = ["".join(rng.choice(letters, 3_000)), "é", "", None]
+    docs = documents(spark, texts)
+    p, backoff = {}, {}
+    for r in quality.kneser_ney(trusted).toArrow().to_pylist():
+        (backoff if r["p"] is None else p)[r["gram"]] = r["backoff"] if r["p"] is None else r["p"]
+
+    def chance(gram):
+        if not gram:
+            return 1 / 1_114_112
+        return p[gram] if gram in p else backoff.get(gram[:-1], 1.0) * chance(gram[1:])
+
+    def plain(text):
+        padded = "\n" * 4 + (text or "")
+        return -sum(np.log(chance(padded[i - 4 : i + 1])) for i in range(4, len(padded))) / max(len(text or ""), 1)
+
+    want = {r.doc_id: pytest.approx(plain(r.text), rel=1e-4) for r in docs.collect()}
+    for entries in (4_000_000, 300_000):
+        rows = quality.log_perplexities(docs, trusted, table_entries=entries).collect()
+        assert sorted(str(r.doc_id) for r in rows) == ["0", "1", "1", "2", "3", "None"]
+        assert {r.doc_id: r.log_perplexity for r in rows} == want
