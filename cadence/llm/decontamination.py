@@ -85,7 +85,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     none. Returns one row per row of ``docs(doc_id, text)``: ``doc_id``,
     ``n_words``, ``n_hit`` (words inside any occurrence of a passage),
     ``n_items``, ``items_sha256`` (digest of the sorted item ids, joined by
-    commas), ``contaminated`` and the columns of ``docs``' text key.
+    commas), ``contaminated`` and ``text_key``, a hash of the text.
 
     NULL and wordless texts have no words and no hits. Repeated documents give
     equal rows; repeated items count once.
@@ -142,16 +142,18 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         F.coalesce("n_items", F.lit(0).cast("long")).alias("n_items"),
         F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"),
         F.col("n_hit").isNotNull().alias("contaminated"),
+        "text_key",
     )
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs`` whose text holds no passage of a benchmark item."""
-    marked = contamination(docs, items, window).where("contaminated").select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(marked, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    marked = contamination(docs, items, window).where("contaminated").select(
+        F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct()
+    return docs.join(marked, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("hit_key")), "left_anti")
 
 
 def benchmark_contamination(spark, tables_dir: str) -> DataFrame:
     """Ten-word passages of ``benchmark`` items in every document of ``documents``."""
     return contamination(
-        spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+        spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/benchmark.parquet")).drop("text_key")

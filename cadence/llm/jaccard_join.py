@@ -168,8 +168,9 @@ def _keyed(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Itera
                 pa.array(nodes, pa.int64()),
                 _lists(np.searchsorted(owner[is_first], ends), _signed(flat[is_first])),
                 _lists(np.searchsorted(pairs[0], ends), known[pairs[1]]),
+                batch.column(2),
             ],
-            ["doc_id", "n_shingles", "node", "keys", "peers"],
+            ["doc_id", "n_shingles", "node", "keys", "peers", "text_key"],
         )
 
 
@@ -233,11 +234,20 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     as often as they are in the input. A NULL ``doc_id`` takes part but never
     names a component that has another id. Other columns are ignored.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    grouped = _grouped(docs, width, percent)
+    smallest = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    return grouped.join(smallest, "group", "left").select(
+        "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(doc_id, text_key, n_shingles, group)`` per row; ``text_key`` is a hash of the text."""
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_key"))
     keyed = materialize(
         rows.mapInArrow(
             lambda batches: _keyed(batches, width, percent),
-            "doc_id long, n_shingles long, node long, keys array<long>, peers array<long>",
+            "doc_id long, n_shingles long, node long, keys array<long>, peers array<long>, text_key long",
         )
     )
     lists = keyed.select("node", F.explode("keys").alias("key"))
@@ -267,23 +277,25 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .mapInArrow(lambda batches: _verified(batches, width, percent), "u long, v long")
     )
     labels = connected_components(links)
-    grouped = keyed.select("doc_id", "n_shingles", "node").join(labels, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
-    smallest = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    return grouped.join(smallest, "group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    return keyed.select("doc_id", "text_key", "n_shingles", "node").join(labels, "node", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "node").alias("group"))
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that name their group, so that one document of each group stays.
+    """One document of each group in ``docs``: that with the smallest ``doc_id``.
 
-    Of rows that repeat the same ``doc_id``, one stays. Rows without an id or
-    without words stay as they are.
+    Of rows that repeat the same ``doc_id`` and text, one stays; different texts
+    under one ``doc_id`` are different documents. Rows without an id or without
+    words stay as they are.
     """
-    groups = similar_documents(docs, width, percent)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.join(dropped, "doc_id", "left_anti")
-    return named.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(named.where("doc_id IS NULL"))
+    groups = _grouped(docs, width, percent).where("doc_id IS NOT NULL AND group IS NOT NULL").select(
+        "group", F.struct("doc_id", "text_key").alias("own"))
+    kept = groups.groupBy("group").agg(F.min("own").alias("kept"))
+    dropped = groups.join(kept, "group").where("own <> kept").select(
+        F.col("own.doc_id").alias("drop_id"), F.col("own.text_key").alias("drop_key")).distinct()
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    named = keyed.join(dropped, (F.col("doc_id") == F.col("drop_id")) & (F.col("_text_key") == F.col("drop_key")), "left_anti")
+    return named.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "_text_key"]).unionByName(named.where("doc_id IS NULL")).drop("_text_key")
 
 
 def word_similar_groups(spark, tables_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def test_passages_of_items_equal_a_search_of_every_window(spark):
                         met.add(str(item.item_id))
         digest = hashlib.sha256(",".join(sorted(met)).encode()).hexdigest()
         want[(doc.doc_id, len(own), len(hit), len(met), digest, bool(hit))] += 1
-    assert Counter(map(tuple, decontamination.contamination(docs, items).collect())) == want
+    assert Counter(map(tuple, decontamination.contamination(docs, items).drop("text_key").collect())) == want
     assert decontamination.contamination(docs, items.limit(0)).where("contaminated").count() == 0
 
 
@@ -217,3 +217,17 @@ def test_every_unseen_n_gram_backs_off_in_a_large_model(spark):
         rows = quality.log_perplexities(docs, trusted, table_entries=entries).collect()
         assert sorted(str(r.doc_id) for r in rows) == ["0", "1", "1", "2", "3", "None"]
         assert {r.doc_id: r.log_perplexity for r in rows} == want
+
+
+def test_clean_documents_with_missing_or_repeated_ids_stay(spark):
+    passage = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(None, passage), (None, "clean and without an id"), (None, None), (1, passage), (1, "clean under a repeated id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert Counter(map(tuple, decontamination.without_contaminated(docs, items).collect())) == Counter([rows[1], rows[2], rows[4]])
+
+    copy = "a text of some words that is here again under another id"
+    rows = [(1, copy), (1, "something else under the same id"), (1, copy), (2, copy), (2, "new words in the second text"), (2, ""), (None, copy)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter(map(tuple, jaccard_join.keep_one_per_group(docs).collect()))
+    assert found == Counter([rows[0], rows[1], rows[4], rows[5], rows[6]])
