@@ -186,7 +186,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
-    Of overlapping spans the first counts. All rows and columns stay; ``n_chars``, where there
+    Overlapping spans are replaced as one, by the kind of the first. All rows and columns stay; ``n_chars``, where there
     is one, follows the new text.
     """
     extra = _discovered(_scanned(docs)).withColumnRenamed("extra", "_extra")
@@ -199,7 +199,8 @@ def redact(docs: DataFrame) -> DataFrame:
 
     def step(state: Column, s: Column) -> Column:
         between = F.substr(F.col("text"), state["at"] + 1, s["start"] - state["at"])
-        return F.when(s["start"] < state["at"], state).otherwise(F.struct(
+        return F.when(s["start"] < state["at"], F.struct(
+            F.greatest(state["at"], s["end"]).alias("at"), state["out"].alias("out"))).otherwise(F.struct(
             s["end"].alias("at"), F.concat(state["out"], between, F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("out")))
 
     clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,

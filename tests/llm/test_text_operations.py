@@ -231,3 +231,9 @@ def test_clean_documents_with_missing_or_repeated_ids_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = Counter(map(tuple, jaccard_join.keep_one_per_group(docs).collect()))
     assert found == Counter([rows[0], rows[1], rows[4], rows[5], rows[6]])
+
+
+def test_overlapping_personal_data_is_redacted_whole(spark):
+    # Made-up number and address.
+    docs = documents(spark, ["write to +12025550123.jane@mail.com today", "plain"])
+    assert {r.doc_id: r.text for r in personal_data.redact(docs).collect()}[0] == "write to [PHONE] today"
