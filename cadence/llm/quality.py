@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.rows import without
 from cadence.session import materialize
 
 ORDER = 5
@@ -251,7 +252,9 @@ def quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, prior_c
         F.col("doc_id").alias("good_id"))
     # Text that trained the model looks better to it than new text, so thresholds come from the other half.
     held_out = F.pmod(F.xxhash64("text"), F.lit(2)) == 1
-    trusted = docs.join(good, F.col("doc_id") == F.col("good_id"), "left_semi").where(~held_out)
+    # One plan at every size: labels grow with the documents, so neither side is broadcast.
+    trusted = docs.select("doc_id", "text").where(~held_out).join(
+        good.hint("shuffle_hash"), F.col("doc_id") == F.col("good_id"), "left_semi")
     scored = materialize(
         log_perplexities(docs, trusted).join(good, F.col("doc_id") == F.col("good_id"), "left")
         .withColumn("held_out", F.col("good_id").isNotNull() & (F.pmod("text_key", F.lit(2)) == 1)).drop("good_id"))
@@ -273,10 +276,8 @@ def quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, prior_c
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the model accepts, with all their columns."""
-    rejected = quality(docs, labels).where("NOT accepted").select(
-        F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("bad_key")), "left_anti")
+    """The rows of ``docs`` that the model accepts, with all their columns, whatever their names."""
+    return without(docs, quality(docs, labels).where("NOT accepted"))
 
 
 def document_quality(spark, tables_dir: str) -> DataFrame:
