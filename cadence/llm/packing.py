@@ -13,7 +13,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +49,8 @@ class WordTokens:
         self._known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if w.isalpha() and is_normalized("NFC", w)]
+        # Lower case and normal forms can turn other letters into several characters, or into signs.
+        plain = [w for w in words if w.isascii() and w.isalpha()]
         other = set(words).difference(plain)
         special = [w for w in other if "<|" in w]  # special tokens do not say which word they came from
         for word, encoded in zip(special, self._whole.encode_batch(special, add_special_tokens=False)):
@@ -66,7 +66,7 @@ class WordTokens:
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and where each text's begin, with the end as last entry."""
         # A full stop or comma after a letter is a word of its own: fewer different words to encode.
-        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"(\pL)([.,])", r"\1 \2"))
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-z])([.,])", r"\1 \2"))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         new = [w for w in words if w not in self._known]
