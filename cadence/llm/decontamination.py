@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.rows import without
 from cadence.operators.timeseries import bounded_broadcast
 
 #: All that separates words: ASCII characters other than letters and digits.
@@ -147,10 +148,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs`` whose text holds no passage of a benchmark item."""
-    marked = contamination(docs, items, window).where("contaminated").select(
-        F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct()
-    return docs.join(marked, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("hit_key")), "left_anti")
+    """The rows of ``docs`` whose text holds no passage of a benchmark item, with all their columns."""
+    return without(docs, contamination(docs, items, window).where("contaminated"))
 
 
 def benchmark_contamination(spark, tables_dir: str) -> DataFrame:

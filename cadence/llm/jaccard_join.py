@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.graphs import connected_components
+from cadence.llm.rows import matched, without
 from cadence.operators.timeseries import bounded_broadcast
 from cadence.session import materialize
 
@@ -286,16 +287,17 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     Of rows that repeat the same ``doc_id`` and text, one stays; different texts
     under one ``doc_id`` are different documents. Rows without an id or without
-    words stay as they are.
+    words stay as they are. All columns stay, whatever their names.
     """
-    groups = _grouped(docs, width, percent).where("doc_id IS NOT NULL AND group IS NOT NULL").select(
-        "group", F.struct("doc_id", "text_key").alias("own"))
+    groups = materialize(
+        _grouped(docs, width, percent).where("doc_id IS NOT NULL AND group IS NOT NULL")
+        .groupBy("group", F.struct("doc_id", "text_key").alias("own")).agg(F.count("*").alias("n")))
     kept = groups.groupBy("group").agg(F.min("own").alias("kept"))
-    dropped = groups.join(kept, "group").where("own <> kept").select(
-        F.col("own.doc_id").alias("drop_id"), F.col("own.text_key").alias("drop_key")).distinct()
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    named = keyed.join(dropped, (F.col("doc_id") == F.col("drop_id")) & (F.col("_text_key") == F.col("drop_key")), "left_anti")
-    return named.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "_text_key"]).unionByName(named.where("doc_id IS NULL")).drop("_text_key")
+    dropped = groups.join(kept, "group").where("own <> kept").select("own.*")
+    # Only rows that occur more than once have to meet, to leave one of them.
+    repeated = groups.join(kept, "group").where("own = kept AND n > 1").select("own.*")
+    one_of_each = matched(docs, repeated, "inner").dropDuplicates(["doc_id", "text_key"]).select("row.*")
+    return without(docs, dropped.unionByName(repeated)).unionByName(one_of_each)
 
 
 def word_similar_groups(spark, tables_dir: str) -> DataFrame:

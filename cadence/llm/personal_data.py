@@ -190,7 +190,8 @@ def redact(docs: DataFrame) -> DataFrame:
     is one, follows the new text.
     """
     extra = _discovered(_scanned(docs)).withColumnRenamed("extra", "_extra")
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    # The row as one column, so that no name of its columns can clash.
+    keyed = docs.select(F.struct("*").alias("_row"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
     joined = keyed.join(extra, _same_row(), "left")
     kind = "array<struct<start:int,end:int,kind:string>>"
     spans = F.array_sort(F.concat(*[
@@ -205,8 +206,8 @@ def redact(docs: DataFrame) -> DataFrame:
 
     clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                         lambda s: F.concat(s["out"], F.substr(F.col("text"), s["at"] + 1, F.length("text"))))
-    return joined.withColumn("text", clean).select(
-        *[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+    changed = {"text": F.col("text"), **({"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})}
+    return joined.withColumn("text", clean).select(*[changed.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def document_personal_data(spark, tables_dir: str) -> DataFrame:
