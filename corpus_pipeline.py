@@ -1,8 +1,8 @@
 """Prepare the ``documents`` table for language-model training, stage by stage.
 
 Each stage takes ``(spark, docs, tables_dir)``; its result is written as
-Parquet and read again as the next stage's documents, so a stage that fails can
-be rerun from what its predecessor wrote.
+Parquet and read again as the next stage's documents, so no stage depends on the
+work of another being kept in memory. Every run writes to a new folder.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def personal_data_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place all tokens in training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Place all tokens in training sequences; each piece carries its token ids."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run all stages over ``documents`` and return the packed pieces."""
+    """Run all stages over ``documents`` and return the packed pieces, with their token ids."""
     folder = f"{checkpoint_root(spark)}/cadence/corpus/{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
