@@ -72,8 +72,8 @@ def as_datetime(t: str | dt.datetime) -> dt.datetime:
 def trailing_days(ts: str | Column, as_of: str | dt.date, days: int) -> Column:
     """Rows dated ``as_of - days`` to ``as_of - 1`` inclusive.
 
-    Written as a half-open range on the raw timestamp so that Parquet
-    statistics and partition pruning can use it.
+    This alone reads every file; ``operators.product.recent_days`` also names
+    the days of tables that are stored by day.
     """
     end = as_date(as_of)
     start = end - dt.timedelta(days=days)

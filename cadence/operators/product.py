@@ -36,16 +36,27 @@ def _with_ctr(df: DataFrame) -> DataFrame:
     return df.withColumn("ctr", F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double")))
 
 
+def _of_days(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Tables that are stored by ``day`` are read for these days only; others stay as they are."""
+    return events.where(F.col("day").between(date_lit(first), date_lit(last))) if "day" in events.columns else events
+
+
+def recent_days(events: DataFrame, as_of, days: int) -> DataFrame:
+    """Events of the ``days`` full days before ``as_of``."""
+    end = as_date(as_of)
+    return _of_days(events.where(trailing_days("time", end, days)), end - dt.timedelta(days=days), end - dt.timedelta(days=1))
+
+
 def kpi_day(feed: DataFrame, as_of) -> DataFrame:
     """Yesterday's likes, views, DAU and CTR as exactly one row."""
-    rows = feed.where(trailing_days("time", as_of, 1))
+    rows = recent_days(feed, as_of, 1)
     out = rows.agg(F.max(day_of("time")).alias("day"), *_kpi_aggs())
     return _with_ctr(out).select("day", "likes", "views", "dau", "ctr")
 
 
 def kpi_daily(feed: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Likes, views, DAU and CTR per day for the ``days`` full days before ``as_of``."""
-    rows = feed.where(trailing_days("time", as_of, days))
+    rows = recent_days(feed, as_of, days)
     out = rows.groupBy(day_of("time").alias("day")).agg(*_kpi_aggs())
     return _with_ctr(out).select("day", "likes", "views", "dau", "ctr")
 
@@ -82,13 +93,13 @@ def kpi_digest(kpis: DataFrame) -> DataFrame:
 
 def daily_distinct_users(events: DataFrame, as_of=None, days: int | None = None, user: str = "user_id") -> DataFrame:
     """Distinct users per calendar day, optionally over the trailing window."""
-    rows = events if days is None else events.where(trailing_days("time", as_of, days))
+    rows = events if days is None else recent_days(events, as_of, days)
     return rows.groupBy(day_of("time").alias("day")).agg(F.count_distinct(user).alias("dau"))
 
 
 def weekly_distinct_users(feed: DataFrame, as_of, days: int = 60) -> DataFrame:
     """Distinct users per Monday-based week over the trailing window."""
-    rows = feed.where(trailing_days("time", as_of, days))
+    rows = recent_days(feed, as_of, days)
     return rows.groupBy(monday_of(day_of("time")).alias("week_start")).agg(
         F.count_distinct("user_id").alias("wau")
     )
@@ -172,7 +183,7 @@ def new_users(feed: DataFrame, as_of, days: int = 7) -> DataFrame:
 
 def _since_yesterday(df: DataFrame, now) -> DataFrame:
     start, end = since_yesterday_bounds(now)
-    return df.where((F.col("time") >= ts_lit(start)) & (F.col("time") <= ts_lit(end)))
+    return _of_days(df.where((F.col("time") >= ts_lit(start)) & (F.col("time") <= ts_lit(end))), start.date(), end.date())
 
 
 def hourly_views(feed: DataFrame, now) -> DataFrame:
@@ -216,9 +227,9 @@ def exclusive_users(feed: DataFrame, messages: DataFrame, as_of, days: int = 7)
     Written as one aggregate over the union of both activity sets (no join),
     then stacked to three rows per day.
     """
-    f = feed.where(trailing_days("time", as_of, days)).select(
+    f = recent_days(feed, as_of, days).select(
         day_of("time").alias("day"), "user_id", F.lit(True).alias("in_feed"), F.lit(False).alias("in_msg"))
-    m = messages.where(trailing_days("time", as_of, days)).select(
+    m = recent_days(messages, as_of, days).select(
         day_of("time").alias("day"), "user_id", F.lit(False).alias("in_feed"), F.lit(True).alias("in_msg"))
     per_user = f.unionByName(m).groupBy("day", "user_id").agg(
         F.max("in_feed").alias("in_feed"), F.max("in_msg").alias("in_msg"))

@@ -9,8 +9,11 @@ runs them in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.operators import product as P
+from cadence.session import output_dir
+from cadence.sources.catalog import EVENT_TABLES, load_event_tables
 from cadence.sources.tables import read_table
 
 AS_OF = "2025-12-01"
@@ -25,6 +28,34 @@ def _messages(spark, tables_dir):
     return read_table(spark, tables_dir, "message_actions")
 
 
+def event_tables_daily_load(
+    spark: SparkSession, tables_dir: str, database: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Load feed and messenger history into catalog tables stored by day; say what each day holds.
+
+    The reports of this module read only the days they need from these tables
+    when they get ``"catalog:" + database`` as ``tables_dir``. Every load
+    replaces both tables with all rows of the inputs, repeats and NULLs included.
+    """
+    out = out or output_dir(spark, "event_tables", tables_dir)
+    tables = load_event_tables(spark, tables_dir, database or f"events_{out.rsplit('/', 1)[-1]}", out)
+    parts = [
+        read_table(spark, tables, name).groupBy(F.lit(name).alias("source"), "day").agg(
+            F.count("*").alias("rows"), F.count_distinct("user_id").alias("users"),
+            F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+        for name in EVENT_TABLES]
+    return parts[0].unionByName(parts[1])
+
+
+EVENT_TABLES_DAILY_LOAD_SQL = """
+SELECT source, CAST(time AS DATE) AS day, count(*) AS rows, count(DISTINCT user_id) AS users,
+       min(time) AS first_time, max(time) AS last_time
+FROM (SELECT 'feed_actions' AS source, user_id, time FROM feed_actions
+      UNION ALL SELECT 'message_actions', user_id, time FROM message_actions)
+GROUP BY 1, 2
+"""
+
+
 def feed_kpi_yesterday(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Yesterday's likes, views, DAU and CTR in exactly one row."""
     return P.kpi_day(_feed(spark, tables_dir), as_of)

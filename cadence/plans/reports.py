@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.functions.calendar import as_date, date_lit, day_of, trailing_days
+from cadence.functions.calendar import as_date, date_lit, day_of
 from cadence.operators import product as P
 from cadence.session import output_dir, path_exists
 from cadence.sources.sinks import write_report, write_report_date
@@ -33,7 +33,7 @@ def kpi_report_rows(feed: DataFrame, report_dates: list[dt.date], days: int = 7)
     digest sits on the row of the day before the report date.
     """
     lo, hi = min(report_dates), max(report_dates)
-    rows = feed.where(trailing_days("time", hi, (hi - lo).days + days))
+    rows = P.recent_days(feed, hi, (hi - lo).days + days)
     daily = rows.groupBy(day_of("time").alias("day")).agg(
         F.count_if(F.col("action") == "view").cast("long").alias("views"),
         F.count_if(F.col("action") == "like").cast("long").alias("likes"),

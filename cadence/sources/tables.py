@@ -52,6 +52,10 @@ SCHEMAS: dict[str, T.StructType] = {
 INPUT_TABLES = tuple(SCHEMAS)
 
 
+#: Begins a ``tables_dir`` that is a database of the catalog instead of a folder.
+CATALOG = "catalog:"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -68,9 +72,16 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, nan_as_null: bool = True) -> DataFrame:
-    """Read one raw input from ``<tables_dir>/<name>.parquet`` with its fixed schema."""
+    """Read one input with its fixed schema from ``<tables_dir>/<name>.parquet``.
+
+    With ``catalog:<database>`` as ``tables_dir`` it is the catalog table of that
+    name, whatever columns that has.
+    """
     ensure_utc(spark)
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if tables_dir.startswith(CATALOG):
+        df = spark.table(f"{tables_dir.removeprefix(CATALOG)}.{name}")
+    else:
+        df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
     return nan_to_null(df) if nan_as_null else df
 
 
