@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.hashing import salted_bucket
-from cadence.functions.normal import normal_cdf, normal_ppf
+from cadence.functions.normal import normal_cdf, normal_ppf, normal_sf
 from cadence.functions.tails import f_sf_udf, t_two_sided_udf, tukey_tails_udf
 from cadence.operators.quantiles import nsjoin, quantile_columns
 from cadence.operators.stats import with_totals
@@ -185,3 +185,29 @@ def welch_t(per_half: DataFrame, keys: list[str], half: str, value_n: str, value
     dfree = F.try_divide(se2 ** 2, F.try_divide(s0 ** 2, F.col("n0") - 1) + F.try_divide(s1 ** 2, F.col("n1") - 1))
     return j.select(*keys, "n0", "n1", "m0", "m1", t.alias("t"), dfree.alias("df")).withColumn(
         "p_value", t_two_sided_udf(F.col("t"), F.col("df")))
+
+
+def ratio_test(users: DataFrame, arm: str, top: str, bottom: str, control=0, alpha: float = 0.05) -> DataFrame:
+    """Compare the ratio ``sum(top) / sum(bottom)`` of each arm with the control's.
+
+    ``users`` has one row per independent unit. The error comes from the spread
+    between units (delta method), so repeating the events inside them does not
+    make a result look more certain. Quotients by zero are NULL.
+    """
+    t, b = F.col(top).cast("double"), F.col(bottom).cast("double")
+    arms = small_table(users.groupBy(F.col(arm).alias("arm")).agg(
+        F.count("*").alias("users"), F.try_divide(F.sum(t), F.sum(b)).alias("ratio"), F.avg(b).alias("_mean"),
+        F.var_samp(t).alias("_tt"), F.var_samp(b).alias("_bb"), F.covar_samp(t, b).alias("_tb")))
+    r = F.col("ratio")
+    spread = F.col("_tt") - 2 * r * F.col("_tb") + r * r * F.col("_bb")
+    # Rounding can leave a little less than nothing where all units are alike.
+    arms = arms.select("arm", "users", "ratio", F.try_divide(F.when(spread < 0, 0.0).otherwise(spread), F.col("users") * F.col("_mean") ** 2).alias("_var"))
+    base = arms.where(F.col("arm") == control).select(
+        F.col("users").alias("control_users"), F.col("ratio").alias("control_ratio"), F.col("_var").alias("_control_var"))
+    out = with_totals(arms.where(F.col("arm") != control), base).withColumn("diff", r - F.col("control_ratio")).withColumn(
+        "se", F.sqrt(F.col("_var") + F.col("_control_var")))
+    z = float(normal_ppf(1 - alpha / 2))
+    p = 2 * normal_sf(F.abs(F.try_divide(F.col("diff"), F.col("se"))))
+    return out.select(
+        "arm", "users", "control_users", "ratio", "control_ratio", "diff", "se", (F.col("diff") - z * F.col("se")).alias("lower"),
+        (F.col("diff") + z * F.col("se")).alias("upper"), p.alias("p_value"), (p < alpha).alias("is_significant"))

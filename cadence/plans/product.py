@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import product as P
+from cadence.operators.experiments import DEFAULT_SALT, assign_arms, ratio_test
+from cadence.operators.sessions import sessions_daily
 from cadence.session import output_dir
 from cadence.sources.catalog import EVENT_TABLES, load_event_tables
 from cadence.sources.tables import read_table
@@ -341,3 +343,33 @@ FROM b
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily distinct feed users by a HyperLogLog++ estimate."""
     return P.approx_daily_users(_feed(spark, tables_dir))
+
+
+def feed_sessions_daily(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Feed sessions by the day they start on; a session ends after ``gap_minutes`` without an action."""
+    return sessions_daily(_feed(spark, tables_dir), gap_minutes)
+
+
+FEED_SESSIONS_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT user_id, post_id, action, time, os FROM feed_actions),
+b AS (
+  SELECT user_id, time,
+         CASE WHEN time - lag(time) OVER (PARTITION BY user_id ORDER BY time) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM r
+), n AS (
+  SELECT user_id, time, sum(begins) OVER (PARTITION BY user_id ORDER BY time, begins DESC ROWS UNBOUNDED PRECEDING) AS session FROM b
+), s AS (
+  SELECT user_id, min(time) AS first_time, max(time) AS last_time, count(*) AS actions FROM n GROUP BY user_id, session
+), l AS (SELECT *, (epoch_us(last_time) - epoch_us(first_time)) / 1e6 AS seconds FROM s)
+SELECT CAST(first_time AS DATE) AS day, count(*) AS sessions, count(DISTINCT user_id) AS users, sum(actions) AS actions,
+       avg(seconds) AS mean_seconds, quantile_cont(seconds, 0.5) AS median_seconds
+FROM l GROUP BY 1
+"""
+
+
+def feed_ctr_ab_test(spark: SparkSession, tables_dir: str, salt: str = DEFAULT_SALT, n: int = 4) -> DataFrame:
+    """Click-through rate of each hashed user arm against arm 0, with users as the independent units."""
+    users = _feed(spark, tables_dir).groupBy("user_id").agg(
+        F.count_if(F.col("action") == "view").alias("views"), F.count_if(F.col("action") == "like").alias("likes")).where("views + likes > 0")
+    return ratio_test(assign_arms(users, "user_id", salt, n), "arm", "likes", "views").withColumnsRenamed(
+        {"ratio": "ctr", "control_ratio": "control_ctr"})

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import retail as R
+from cadence.operators.baskets import frequent_pairs
+from cadence.operators.returns import matched_cancellations
 from cadence.session import output_dir
 from cadence.sources.sinks import replace_table
 from cadence.sources.tables import read_csv, read_table
@@ -364,3 +366,39 @@ FROM l GROUP BY 1, 2 HAVING count(v) > 0
 def log_price_histogram(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram of log unit price over positive prices."""
     return R.log_price_histogram(_lines(spark, tables_dir), bins)
+
+
+def cancelled_line_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cancelled line with the sale it reverses, so that returns count for the month they came from."""
+    return matched_cancellations(_lines(spark, tables_dir))
+
+
+CANCELLED_LINE_MATCHING_SQL = """
+WITH l AS (SELECT *, try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') AS line_time FROM retail_lines),
+c AS (
+  SELECT DISTINCT InvoiceNo AS cancel_invoice, StockCode AS stock_code, CustomerID AS customer_id, line_time AS cancelled_at, -Quantity AS units
+  FROM l WHERE InvoiceNo LIKE 'C%' AND Quantity < 0
+), s AS (SELECT InvoiceNo, StockCode, CustomerID, line_time, Quantity FROM l WHERE InvoiceNo LIKE '5%')
+SELECT c.*, InvoiceNo AS sale_invoice, line_time AS sold_at, date_diff('day', CAST(line_time AS DATE), CAST(cancelled_at AS DATE)) AS days_to_return
+FROM c LEFT JOIN s ON customer_id = CustomerID AND stock_code = StockCode AND Quantity >= units AND line_time < cancelled_at
+QUALIFY row_number() OVER (PARTITION BY cancel_invoice, stock_code, customer_id, cancelled_at, units ORDER BY line_time DESC, InvoiceNo) = 1
+"""
+
+
+def stock_code_pairs(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Products bought together in at least ``min_support`` of all sale invoices."""
+    return frequent_pairs(_lines(spark, tables_dir), min_support)
+
+
+STOCK_CODE_PAIRS_SQL = """
+WITH i AS (SELECT DISTINCT InvoiceNo, StockCode FROM retail_lines WHERE InvoiceNo LIKE '5%'),
+t AS (SELECT count(DISTINCT InvoiceNo) AS n FROM i),
+c AS (SELECT StockCode, count(*) AS n FROM i GROUP BY 1),
+p AS (
+  SELECT a.StockCode AS code_a, b.StockCode AS code_b, count(*) AS invoices
+  FROM i a JOIN i b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode < b.StockCode GROUP BY 1, 2
+)
+SELECT code_a, code_b, invoices, invoices / t.n AS support, invoices / ca.n AS confidence_ab, invoices / cb.n AS confidence_ba,
+       (invoices / t.n) / ((ca.n / t.n) * (cb.n / t.n)) AS lift
+FROM p, t, c ca, c cb WHERE ca.StockCode = code_a AND cb.StockCode = code_b AND invoices / t.n >= 0.01
+"""
