@@ -1,8 +1,7 @@
 """Normality screening and distribution fitting on bounded inputs.
 
-Shapiro-Wilk needs every value of its sample at once, so it runs in
-``applyInPandas`` on seeded samples of at most ``n`` rows per segment (the
-sample, not the segment, bounds the group). Distribution fitting uses
+Shapiro-Wilk runs on seeded samples of at most ``n`` rows per segment in
+``applyInPandas``, or on all rows of a group by sums over their ranks. Distribution fitting uses
 closed-form estimates from Spark aggregates and scores each family against
 the equal-width histogram, whose size is the bin count.
 """
@@ -17,56 +16,95 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
-from cadence.functions.normal import normal_cdf, normal_ppf
+from cadence.functions.normal import normal_ppf, normal_sf
 from cadence.operators.cleaning import sample_per_group
-from cadence.operators.quantiles import quantile_columns
+from cadence.operators.distributions import ks_normal, ranks
+from cadence.operators.quantiles import nsjoin, quantile_columns
 from cadence.operators.stats import histogram, with_totals
+from cadence.session import materialize
 
 
-def shapiro_wilk(x: np.ndarray) -> tuple[float, float]:
-    """Shapiro-Wilk W and p-value by Royston's (1992, 1995) approximations."""
-    x = np.sort(np.asarray(x, dtype=float))
-    n = x.size
+def shapiro_from_sums(n: int, scores: float, product: float, squares: float, outer: float, inner: float) -> tuple[float, float]:
+    """Shapiro-Wilk W and p-value by Royston's (1992, 1995) approximations, from sums over the sorted values.
+
+    ``scores`` is the sum of the squared normal scores of the ranks, ``product``
+    that of score times value, ``squares`` that of squared deviations from the
+    mean. ``outer`` is the largest value minus the smallest, ``inner`` the second
+    largest minus the second smallest.
+    """
     if n < 3:
         return float("nan"), float("nan")
-    ss = float(((x - x.mean()) ** 2).sum())
-    if ss == 0:
+    if squares == 0:
         return 1.0, 1.0
     if n == 3:
-        a = np.array([-math.sqrt(0.5), 0.0, math.sqrt(0.5)])
-        w = float((a @ x) ** 2 / ss)
-        p = max(0.0, 6.0 / math.pi * (math.asin(math.sqrt(w)) - math.asin(math.sqrt(0.75))))
-        return w, p
-    m = normal_ppf((np.arange(1, n + 1) - 0.375) / (n + 0.25))
-    mm = float(m @ m)
+        w = min(1.0, outer**2 / 2 / squares)
+        return w, max(0.0, 6.0 / math.pi * (math.asin(math.sqrt(w)) - math.asin(math.sqrt(0.75))))
+    last, second = normal_ppf((n - 0.375) / (n + 0.25)), normal_ppf((n - 1.375) / (n + 0.25))
     u = 1.0 / math.sqrt(n)
-    c = m / math.sqrt(mm)
-    an = c[-1] + 0.221157 * u - 0.147981 * u**2 - 2.071190 * u**3 + 4.434685 * u**4 - 2.706056 * u**5
-    a = np.empty(n)
+    an = last / math.sqrt(scores) + 0.221157 * u - 0.147981 * u**2 - 2.071190 * u**3 + 4.434685 * u**4 - 2.706056 * u**5
     if n > 5:
-        an1 = c[-2] + 0.042981 * u - 0.293762 * u**2 - 1.752461 * u**3 + 5.682633 * u**4 - 3.582633 * u**5
-        phi = (mm - 2 * m[-1] ** 2 - 2 * m[-2] ** 2) / (1 - 2 * an**2 - 2 * an1**2)
-        a[:] = m / math.sqrt(phi)
-        a[-1], a[-2], a[0], a[1] = an, an1, -an, -an1
+        an1 = second / math.sqrt(scores) + 0.042981 * u - 0.293762 * u**2 - 1.752461 * u**3 + 5.682633 * u**4 - 3.582633 * u**5
+        phi = (scores - 2 * last**2 - 2 * second**2) / (1 - 2 * an**2 - 2 * an1**2)
+        top = (product - last * outer - second * inner) / math.sqrt(phi) + an * outer + an1 * inner
     else:
-        phi = (mm - 2 * m[-1] ** 2) / (1 - 2 * an**2)
-        a[:] = m / math.sqrt(phi)
-        a[-1], a[0] = an, -an
-    w = min(1.0, float((a @ x) ** 2 / ss))
+        phi = (scores - 2 * last**2) / (1 - 2 * an**2)
+        top = (product - last * outer) / math.sqrt(phi) + an * outer
+    w = min(1.0, top**2 / squares)
     if n <= 11:
         gamma = 0.459 * n - 2.273
         mu = 0.5440 - 0.39978 * n + 0.025054 * n**2 - 0.0006714 * n**3
         sigma = math.exp(1.3822 - 0.77857 * n + 0.062767 * n**2 - 0.0020322 * n**3)
-        inner = gamma - math.log1p(-w) if w < 1 else float("inf")
-        z = (-math.log(inner) - mu) / sigma if inner > 0 else float("inf")
+        inside = gamma - math.log1p(-w) if w < 1 else float("inf")
+        z = (-math.log(inside) - mu) / sigma if inside > 0 else float("inf")
     else:
         ln = math.log(n)
         mu = 0.0038915 * ln**3 - 0.083751 * ln**2 - 0.31082 * ln - 1.5861
         sigma = math.exp(0.0030302 * ln**2 - 0.082676 * ln - 0.4803)
         z = (math.log1p(-w) - mu) / sigma if w < 1 else float("-inf")
-    p = 1.0 - normal_cdf(z) if math.isfinite(z) else (0.0 if z > 0 else 1.0)
-    return w, float(p)
+    return w, float(normal_sf(z)) if math.isfinite(z) else (0.0 if z > 0 else 1.0)
+
+
+def shapiro_wilk(x: np.ndarray) -> tuple[float, float]:
+    """Shapiro-Wilk W and p-value of one small sample."""
+    x = np.sort(np.asarray(x, dtype=float))
+    n = x.size
+    if n < 3:
+        return float("nan"), float("nan")
+    m = normal_ppf((np.arange(1, n + 1) - 0.375) / (n + 0.25))
+    return shapiro_from_sums(n, float(m @ m), float(m @ x), float(((x - x.mean()) ** 2).sum()), float(x[-1] - x[0]), float(x[-2] - x[1]))
+
+
+@pandas_udf(T.StructType([T.StructField("w", T.DoubleType()), T.StructField("p", T.DoubleType())]))
+def shapiro_udf(n: pd.Series, scores: pd.Series, product: pd.Series, squares: pd.Series, outer: pd.Series, inner: pd.Series) -> pd.DataFrame:
+    """``shapiro_from_sums`` for summary rows."""
+    found = [shapiro_from_sums(int(row[0]), *map(float, row[1:])) for row in zip(n, scores, product, squares, outer, inner)]
+    return pd.DataFrame(found, columns=["w", "p"])
+
+
+def normality_of_all(df: DataFrame, value: str, by: Sequence[str], alpha: float = 0.05) -> DataFrame:
+    """Shapiro-Wilk and Kolmogorov-Smirnov tests over all values of each group, however large.
+
+    Both need only the ranks of the values, which are made in bounded pieces;
+    equal values take successive ranks. Groups of fewer than three values, or of
+    one repeated value, have no test results.
+    """
+    keys = list(by)
+    rows = materialize(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("x")))
+    groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias("n"), F.min("x").alias("_low"), F.max("x").alias("_high")))
+    usable = groups.where("n >= 3 AND _low < _high")
+    tested = nsjoin(rows, usable.select(*keys), keys)
+    score = normal_ppf((F.col("i") - 0.375) / (F.col("n") + 0.25))
+    inner = F.max(F.when(F.col("i") == F.col("n") - 1, F.col("value"))) - F.max(F.when(F.col("i") == 2, F.col("value")))
+    sums = ranks(tested, "x", keys).withColumn("m", score).groupBy(*keys).agg(
+        F.first("n").alias("_n"), F.sum(F.col("m") ** 2).alias("_scores"), F.sum(F.col("m") * F.col("value")).alias("_product"),
+        (F.var_pop("value") * F.count("*")).alias("_squares"), (F.max("value") - F.min("value")).alias("_outer"), inner.alias("_inner"))
+    shapiro = sums.select(*keys, shapiro_udf("_n", "_scores", "_product", "_squares", "_outer", "_inner").alias("_w")).select(
+        *keys, F.col("_w.w").alias("shapiro_w"), F.col("_w.p").alias("shapiro_p"))
+    ks = ks_normal(tested, "x", keys, standardize=True).select(*keys, F.col("statistic").alias("ks_d"), F.col("p_value").alias("ks_p"))
+    normal = (F.col("shapiro_p") >= alpha) & (F.col("ks_p") >= alpha)
+    return nsjoin(nsjoin(groups.select(*keys, "n"), shapiro, keys, "left"), ks, keys, "left").withColumn("is_normal", normal)
 
 
 def shapiro_screen(

@@ -13,6 +13,7 @@ from cadence.functions.hashing import salted_bucket
 from cadence.operators import distributions as DI
 from cadence.operators import experiments as X
 from cadence.operators.cleaning import jitter
+from cadence.operators.normality import normality_of_all
 from cadence.operators.quantiles import exact_quantiles, quantile_columns
 from cadence.operators.stats import box_stats, describe, histogram, with_totals
 from cadence.session import output_dir, spread
@@ -286,3 +287,8 @@ SELECT s.experiment_group, CAST(s.bin AS INTEGER) AS bin,
 FROM spine s LEFT JOIN binned ON s.experiment_group = binned.experiment_group AND s.bin = binned.bin
 GROUP BY ALL
 """
+
+
+def delivery_normality_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the mean test's assumption holds: normality of all delivery times per district and group."""
+    return normality_of_all(test_orders(spark, tables_dir), "delivery_time", ["district", "experiment_group"])
