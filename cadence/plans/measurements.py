@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import experiments as X
 from cadence.operators import normality as N
+from cadence.operators import power_fits as PF
 from cadence.operators import timeseries as TS
 from cadence.operators.cleaning import (
     blank_without_digits,
@@ -455,3 +456,8 @@ def kde_density(spark: SparkSession, tables_dir: str, points: int = 200) -> Data
     scale = n * width * math.sqrt(2 * math.pi)
     return vals.mapInPandas(kernel_sums, "g int, x double, s double").groupBy("g", "x").agg(
         (F.sum(F.nanvl("s", F.lit(None).cast("double"))) / F.lit(scale or None).cast("double")).alias("density"))
+
+
+def power_family_fits(spark: SparkSession, tables_dir: str, bins: int = 100) -> DataFrame:
+    """Power-law and exponential-power fits of the clean measurement values, with their distance from the histogram."""
+    return PF.power_family_fits(clean_measurements(spark, tables_dir), "numeric", bins)
