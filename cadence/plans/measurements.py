@@ -84,7 +84,7 @@ def measurements_clean_load(spark: SparkSession, tables_dir: str, out: str | Non
     clean, bad = split_measurements(raw)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     replace_table(clean, f"{out}/clean", ["day"])
-    return spark.read.parquet(f"{out}/clean").select("numeric", "ts", "string", "user_ids", "day")
+    return spark.read.schema(clean.schema).parquet(f"{out}/clean").select("numeric", "ts", "string", "user_ids", "day")
 
 
 MEASUREMENTS_CLEAN_LOAD_SQL = CLEAN_MEASUREMENTS_CTE + """
@@ -317,8 +317,9 @@ def game_ab_test_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     """
     out = out or output_dir(spark, "game_ab_test_job", tables_dir)
     hash_bucket_assignment(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/player_arms")
-    _experiment(spark, tables_dir).write.mode("overwrite").partitionBy("arm").parquet(f"{out}/experiment_rows")
-    rows = spark.read.parquet(f"{out}/experiment_rows")
+    experiment = _experiment(spark, tables_dir)
+    experiment.write.mode("overwrite").partitionBy("arm").parquet(f"{out}/experiment_rows")
+    rows = spark.read.schema(experiment.schema).parquet(f"{out}/experiment_rows")
     X.arm_summary(rows, "arm", "numeric").coalesce(1).write.mode("overwrite").parquet(f"{out}/arm_summary")
     lev = X.levene(rows, "arm", "numeric").select(F.col("p_value").alias("levene_p"))
     return with_totals(X.tukey_hsd(rows, "arm", "numeric"), lev)

@@ -22,6 +22,7 @@ from cadence.sources.tables import read_table
 
 AS_OF = "2025-12-01"
 NOW = "2025-11-30 18:30:00"
+REPORT_SCHEMA = "report_date date, day date, views long, likes long, dau long, ctr double, digest string"
 REPORT_COLUMNS = ["report_date", "day", "views", "likes", "dau", "ctr", "digest"]
 
 
@@ -86,7 +87,7 @@ def kpi_report_backfill(
     todo = sorted(set(all_dates) - _done_dates(spark, out))
     for i in range(0, len(todo), chunk):
         write_report(kpi_report_rows(feed, todo[i:i + chunk]), out)
-    return spark.read.parquet(out).where(
+    return spark.read.schema(REPORT_SCHEMA).parquet(out).where(
         (F.col("report_date") >= date_lit(s)) & (F.col("report_date") <= date_lit(e))).select(*REPORT_COLUMNS)
 
 

@@ -49,7 +49,7 @@ def retail_lines_clean_load(
     cols = ["invoice_no", "stock_code", "description", "quantity", "invoice_ts", "unit_price", "customer_id",
             "country", "revenue", "invoice_date", "year", "quarter", "month", "iso_week", "day", "weekday",
             "is_cancelled"]
-    return spark.read.parquet(f"{out}/clean").select(*cols)
+    return spark.read.schema(clean.schema).parquet(f"{out}/clean").select(*cols)
 
 
 RETAIL_LINES_CLEAN_LOAD_SQL = """

@@ -88,6 +88,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, store: str, activity: str
     write_partitioned(per, activity, ["day"])
 
 
+ACTIVITY_SCHEMA = "user_id long, views long, likes long, first_time timestamp_ntz, last_time timestamp_ntz, day date"
+
+
 def user_daily_activity_merge(
     spark: SparkSession, tables_dir: str, batch_rows: int | None = None, out: str | None = None
 ) -> DataFrame:
@@ -115,7 +118,9 @@ def user_daily_activity_merge(
             continue
         merge_batch(spark, feed.where((F.col("_file") == f) & (F.col("_batch") == b)), store, activity)
         spark.createDataFrame([(f, int(b), batch_rows or 0)], "file string, batch long, batch_rows long").write.mode("append").parquet(log)
-    return spark.read.parquet(activity).select("user_id", "day", "views", "likes", "first_time", "last_time")
+    if not path_exists(spark, activity):
+        write_partitioned(spark.createDataFrame([], ACTIVITY_SCHEMA), activity, ["day"])
+    return spark.read.schema(ACTIVITY_SCHEMA).parquet(activity).select("user_id", "day", "views", "likes", "first_time", "last_time")
 
 
 USER_DAILY_ACTIVITY_MERGE_SQL = """

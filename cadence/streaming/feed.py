@@ -72,7 +72,7 @@ def _append_new_rows(clean_path: str):
                 return
             fresh = rows
             if path_exists(spark, clean_path):
-                seen = spark.read.parquet(clean_path).where(F.col("event_date").isin(days))
+                seen = spark.read.schema(rows.schema).parquet(clean_path).where(F.col("event_date").isin(days))
                 fresh = nsjoin(rows, seen.select(*FEED_COLUMNS, "event_date"), FEED_COLUMNS + ["event_date"],
                                "left_anti")
             fresh.write.mode("append").partitionBy("event_date").parquet(clean_path)
@@ -96,6 +96,9 @@ def ingest_feed(spark: SparkSession, tables_dir: str, out: str, max_files: int |
           .outputMode("append").trigger(availableNow=True).start())
     q1.awaitTermination()
     q2.awaitTermination()
+    if not path_exists(spark, f"{out}/clean"):  # no row yet: leave an empty table, not none
+        empty = spark.createDataFrame([], SCHEMAS["feed_actions"]).withColumn("event_date", day_of("time"))
+        empty.write.partitionBy("event_date").parquet(f"{out}/clean")
     return f"{out}/clean", f"{out}/quarantine"
 
 
