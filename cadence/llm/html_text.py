@@ -15,6 +15,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -41,23 +42,49 @@ BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related "
     "replies search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Some of these also begin names of ordinary sections; there they count only beside words of the second list.
+AMBIGUOUS_WORDS = frozenset("social share sharing search notice notices related banner menu".split())
+PART_WORDS = frozenset(
+    "area articles bar block box btn button buttons container content icons inner items links list main media outer panel posts row section "
+    "site stories top bottom wrap wrapper".split())
+#: Beginnings of class names that describe a page's layout, not the element itself.
+MODIFIERS = ("has-", "with-", "no-", "without-")
 ARTICLE = frozenset(["article", "main"])
 MAX_DEPTH = 100  # of the wrapper; deeper elements count as part of the one above
 
 
+@lru_cache(100_000)
+def _named_words(name: str) -> frozenset[str]:
+    """Words of one class, id or role that say what its element is."""
+    if name.startswith(MODIFIERS):
+        return frozenset()
+    words = {w for w in re.split(r"[^a-z]+", name) if w}
+    if words - BOILERPLATE_WORDS - PART_WORDS:
+        words -= AMBIGUOUS_WORDS
+    return frozenset(words)
+
+
 class _Open:
-    """An open element: its tag, its label in the wrapper, and whether its text is left out."""
+    """An open element: its tag, its label in the wrapper, and whether its text is left out.
+
+    A form around the whole page leaves out its fields, but not an article in it.
+    """
 
-    __slots__ = ("tag", "label", "left_out", "path")
+    __slots__ = ("tag", "label", "left_out", "in_form", "path")
 
     def __init__(self, tag: str, attributes: str, parent: "_Open | None"):
-        words = {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower())} if attributes else set()
+        words = {w for m in NAMED.finditer(attributes) for name in (m[2] or m[3] or m[4] or "").lower().split() for w in _named_words(name)} if attributes else set()
         above = parent.path if parent else ()
         article = tag in ARTICLE or "main" in words and tag == "div"
         self.tag, self.label = tag, "article" if article else tag
-        self.left_out = bool(
-            parent and parent.left_out or tag in BOILERPLATE or words & BOILERPLATE_WORDS and tag not in ("html", "body", *ARTICLE)
+        own = bool(
+            tag in BOILERPLATE or words & BOILERPLATE_WORDS and tag not in ("html", "body", *ARTICLE)
             or tag == "header" and "article" not in above or attributes and HIDDEN.search(attributes))
+        outside = bool(parent and parent.left_out)
+        if outside and parent.in_form and article:
+            outside = False
+        self.in_form = tag == "form" and not outside or outside and parent.in_form and not own
+        self.left_out = own or outside
         self.path = (*above, self.label) if len(above) < MAX_DEPTH else above
 
 
