@@ -3,9 +3,11 @@
 A size-aware join: small sets enumerate subsets of the fixed size that a partner
 must share, large sets post their segments to inverted lists, and the size at
 which one gives way to the other is the one where enumeration would cost more.
-Documents that meet in a list are only candidates. They are gathered by family,
-and within a family the inverted lists of single shingles are scanned for the
-exact overlaps.
+Documents that meet in a list are only candidates, and passages that many
+documents quote chain candidates into very large families. So the members of a
+family first compare short parity signatures, whose differing bits never exceed
+the differing shingles; what these connect is a family of its own. Within it, the
+inverted lists of single shingles are scanned for the exact overlaps.
 
 Links are never written out pair by pair: each list and each family reports a
 spanning forest, so a group of n near copies costs n rows, not n squared.
@@ -14,14 +16,14 @@ spanning forest, so a group of n near copies costs n rows, not n squared.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.graphs import connected_components
@@ -33,6 +35,8 @@ from cadence.session import materialize
 POSTINGS_PER_LIST = 8
 #: Shingles that one verification task holds at a time; larger families are split into blocks.
 BLOCK_SHINGLES = 400_000
+#: Bytes of signatures that one comparing task holds at a time, with a fixed charge per signature.
+BLOCK_SIGNATURES, SIGNATURE_CHARGE = 8 << 20, 1024
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -78,12 +82,12 @@ class SizeAwareKeys:
         self._starts = [1]  # first set size of each size class; similar sets lie in the same or the next class
         self.boundary = 1
         while sum(math.comb(self.boundary, c) for c in self._shared(self.boundary)) <= 2 * self.segments(
-            self._class(self.boundary) + 1
+            self.size_class(self.boundary) + 1
         )[0] * postings_per_list:
             self.boundary += 1
         self._shared = lru_cache(None)(self._shared)
 
-    def _class(self, size: int) -> int:
+    def size_class(self, size: int) -> int:
         while self._starts[-1] <= size:
             self._starts.append(self._starts[-1] * 100 // self.percent + 1)
         return int(np.searchsorted(self._starts, size, "right")) - 1
@@ -97,9 +101,9 @@ class SizeAwareKeys:
     @lru_cache(None)
     def segments(self, scheme: int) -> tuple[int, int]:
         """Number of segments for pairs whose smaller set is in class ``scheme - 1``, and how many can differ."""
-        self._class(self._starts[-1] if scheme < len(self._starts) else self._starts[-1] * 4)
+        self.size_class(self._starts[-1] if scheme < len(self._starts) else self._starts[-1] * 4)
         while len(self._starts) <= scheme + 1:
-            self._class(self._starts[-1])
+            self.size_class(self._starts[-1])
         lowest, small = self._starts[scheme - 1], self._starts[scheme] - 1
         large = small * 100 // self.percent
         differ = (100 - self.percent) * (small + large) // (100 + self.percent)
@@ -116,7 +120,7 @@ class SizeAwareKeys:
                 sums = total - np.array([np.array(x, np.uint64).sum(dtype=np.uint64) for x in left_out], np.uint64)
                 out.append(_mix(sums * _ODD + np.uint64(shared)))
         if size * 100 // self.percent >= self.boundary:
-            own = self._class(size)
+            own = self.size_class(size)
             for scheme in (own, own + 1) if own else (1,):
                 count, differ = self.segments(scheme)
                 segment = ((items >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
@@ -129,6 +133,13 @@ class SizeAwareKeys:
         return np.unique(np.concatenate(out))
 
 
+def signature(items: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of ``items`` hash to it; at least one bit per item, as 64-bit words."""
+    bits = max(64, 1 << (len(items) - 1).bit_length())
+    odd = np.bincount((items & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
@@ -138,7 +149,7 @@ def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
 
 
 def _keyed(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Set size, set hash and join keys per document.
+    """Set size, set hash, size class, signature and join keys per document.
 
     Within a batch a key is passed on once; later sets with that key name the
     first one in ``peers`` instead. A key that very many documents share thus
@@ -146,12 +157,14 @@ def _keyed(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Itera
     """
     hashes, keying = _WordHashes(), SizeAwareKeys(percent)
     for batch in batches:
-        sizes, nodes, keys, seen = [], [], [], set()
+        sizes, nodes, classes, signatures, keys, seen = [], [], [], [], [], set()
         for text in batch.column(1):
             items = shingle_hashes(text.as_py(), width, hashes)
             node = int(_signed(_mix(np.array([items.sum(dtype=np.uint64)]) + np.uint64(len(items))))[0])
             sizes.append(len(items))
             nodes.append(node if len(items) else None)
+            classes.append(keying.size_class(len(items)) if len(items) else None)
+            signatures.append(signature(items).tobytes() if len(items) else None)
             keys.append(keying.keys(items) if len(items) and node not in seen else np.empty(0, np.uint64))
             seen.add(node)
         flat = np.concatenate(keys) if keys else np.empty(0, np.uint64)
@@ -167,14 +180,63 @@ def _keyed(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Itera
                 batch.column(0),
                 pa.array(sizes, pa.int64()),
                 pa.array(nodes, pa.int64()),
+                pa.array(classes, pa.int32()),
+                pa.array(signatures, pa.binary()),
                 _lists(np.searchsorted(owner[is_first], ends), _signed(flat[is_first])),
                 _lists(np.searchsorted(pairs[0], ends), known[pairs[1]]),
                 batch.column(2),
             ],
-            ["doc_id", "n_shingles", "node", "keys", "peers", "text_key"],
+            ["doc_id", "n_shingles", "node", "size_class", "signature", "keys", "peers", "text_key"],
         )
 
 
+class _Forest:
+    """A spanning forest that grows by one set and its links at a time."""
+
+    def __init__(self, sets: int):
+        self.root, self.links = np.arange(sets), []
+
+    def add(self, i: int, linked: np.ndarray) -> None:
+        roots, first = np.unique(self.root[linked], return_index=True)
+        for r, j in zip(roots, linked[first]):
+            if r != self.root[i]:
+                self.links.append((i, int(j)))
+                self.root[self.root == r] = self.root[i]
+
+
+def alike_signatures(sizes: np.ndarray, signatures: list[np.ndarray], firsts: int, percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the pairs whose signatures allow a similarity of ``percent``.
+
+    Sets come by ascending size; pairs among those from ``firsts`` on are left out.
+    """
+    words = min(map(len, signatures))
+    folded = np.stack([np.bitwise_xor.reduce(s.reshape(-1, words), axis=0) for s in signatures], axis=1)
+    forest = _Forest(len(sizes))
+    lowest = np.searchsorted(sizes * 100, sizes * percent)
+    for i in range(1, len(sizes)):
+        low, high = lowest[i], min(i, firsts)
+        if low < high:
+            differing = np.bitwise_count(folded[:, low:high] ^ folded[:, i : i + 1]).sum(axis=0, dtype=np.int64)
+            alike = differing * (100 + percent) <= (100 - percent) * (sizes[low:high] + sizes[i])
+            forest.add(i, low + np.flatnonzero(alike))
+    return forest.links
+
+
+def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs with alike signatures in each block of a family; rows come sorted by block and set size."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (_, scheme, _), members in groupby(rows, key=lambda r: r[:3]):
+        _, _, _, sizes, nodes, classes, signatures = zip(*members)
+        pairs = alike_signatures(
+            np.array(sizes), [np.frombuffer(s, np.uint64) for s in signatures], sum(c < scheme for c in classes), percent)
+        yield _edges(nodes, pairs)
+
+
+def _edges(nodes: Sequence[int], pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([nodes[i] for i, _ in pairs], pa.int64()), pa.array([nodes[j] for _, j in pairs], pa.int64())], ["u", "v"])
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the links among ``sets``, found by scanning the inverted lists of their elements."""
     sizes = np.array([len(s) for s in sets])
@@ -183,8 +245,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     by_element = np.argsort(element, kind="stable")
     postings = owner[by_element]
     start = np.searchsorted(element[by_element], np.arange(element.max() + 2))
-    root = np.arange(len(sets))
-    ends, forest = np.cumsum(sizes), []
+    ends, forest = np.cumsum(sizes), _Forest(len(sets))
     for i in range(1, len(sets)):
         own = element[ends[i] - sizes[i] : ends[i]]
         low, count = start[own], start[own + 1] - start[own]
@@ -193,10 +254,8 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         overlap = np.bincount(postings[at], minlength=len(sets))[:i]
         linked = np.flatnonzero(overlap * (100 + percent) >= percent * (sizes[:i] + sizes[i]))
-        for r in np.unique(root[linked]):
-            forest.append((i, int(linked[root[linked] == r][0])))
-            root[root == r] = i
-    return forest
+        forest.add(i, linked)
+    return forest.links
 
 
 def _verified(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -215,12 +274,7 @@ def _verified(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> It
                 if int(_signed(_mix(np.array([items.sum(dtype=np.uint64)]) + np.uint64(len(items))))[0]) == node:
                     found[node] = items
         if len(found) > 1:
-            nodes = list(found)
-            forest = linked_sets(list(found.values()), percent)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([nodes[i] for i, _ in forest], pa.int64()), pa.array([nodes[j] for _, j in forest], pa.int64())],
-                ["u", "v"],
-            )
+            yield _edges(list(found), linked_sets(list(found.values()), percent))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -241,6 +295,20 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
+def _in_blocks(members: DataFrame, family: list[str], weight: Column, most: int) -> DataFrame:
+    """Repeat each member for every ``block`` that it takes part in.
+
+    A family is cut into parts of about ``most`` in ``weight``, and every two
+    parts meet in one block; a family of one part is a block of its own.
+    """
+    parts = members.groupBy(*family).agg(F.ceil(F.sum(weight) / F.lit(most)).cast("int").alias("parts"))
+    met = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
+        F.expr("transform(filter(sequence(0, parts - 1), x -> x <> own), x -> least(x, own) * parts + greatest(x, own))")
+    )
+    own = F.pmod(F.col("node"), F.col("parts")).cast("int")
+    return members.join(parts, family).withColumn("own", own).withColumn("block", F.explode(met)).drop("own", "parts")
+
+
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``(doc_id, text_key, n_shingles, group)`` per row; ``text_key`` is a hash of the text."""
     rows = docs.select(
@@ -248,7 +316,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     keyed = materialize(
         rows.mapInArrow(
             lambda batches: _keyed(batches, width, percent),
-            "doc_id long, n_shingles long, node long, keys array<long>, peers array<long>, text_key long",
+            "doc_id long, n_shingles long, node long, size_class int, signature binary, keys array<long>, peers array<long>, text_key long",
         )
     )
     lists = keyed.select("node", F.explode("keys").alias("key"))
@@ -259,18 +327,22 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .where("node <> peer")
         .select(F.col("node").alias("u"), F.col("peer").alias("v"))
     )
-    families = connected_components(near)
-    members = (
-        keyed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-        .join(families, "node")
-    )
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    placed = members.join(blocks, "component").withColumn("own", F.pmod(F.col("node"), F.col("blocks")).cast("int"))
-    # Every two blocks of a family meet in one task; a family of one block is a task of its own.
-    met = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.expr("transform(filter(sequence(0, blocks - 1), x -> x <> own), x -> least(x, own) * blocks + greatest(x, own))")
+    sets = keyed.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("id"), F.max("n_shingles").alias("n"), F.max("size_class").alias("size_class"),
+        F.first("signature").alias("signature"))
+    # Similar sets lie in the same size class or in the next, so each class is compared with itself and the next.
+    candidates = sets.join(connected_components(near), "node").withColumn(
+        "scheme", F.explode(F.array("size_class", F.col("size_class") + 1)))
+    alike = (
+        _in_blocks(candidates, ["component", "scheme"], F.length("signature") + SIGNATURE_CHARGE, BLOCK_SIGNATURES)
+        .select("component", "scheme", "block", "n", "node", "size_class", "signature")
+        .repartition("component", "scheme", "block")
+        .sortWithinPartitions("component", "scheme", "block", "n")
+        .mapInArrow(lambda batches: _compared(batches, percent), "u long, v long")
     )
-    wanted = bounded_broadcast(placed.select(F.col("doc_id").alias("id"), "node", "component", F.explode(met).alias("block")))
+    members = sets.drop("signature").join(connected_components(alike), "node")
+    wanted = bounded_broadcast(
+        _in_blocks(members, ["component"], F.col("n"), BLOCK_SHINGLES).select("id", "node", "component", "block"))
     texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).select("component", "block", "node", "text")
     links = (
         texts.repartition("component", "block")
