@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ ORDER = 5
 #: Entries of the model that one table holds; a larger model has several.
 TABLE_ENTRIES = 4_000_000
 #: Characters that one step of counting or scoring holds.
-STEP_CHARS = 1_000_000
+STEP_CHARS = 250_000
 
 _K = np.uint64(0x9E3779B97F4A7C15)
 
@@ -178,15 +178,10 @@ class GramTable:
         return at
 
 
-@lru_cache(1)
-def _unpacked(packed: bytes) -> GramTable:
-    """The table again; a worker process builds it once for all its tasks."""
-    return GramTable(**np.load(io.BytesIO(packed)))
-
-
 def _scored(batches: Iterator[pa.RecordBatch], packed, order: int, table: int, tables: int) -> Iterator[pa.RecordBatch]:
     """Score the characters that belong to one of the tables."""
-    model = _unpacked(packed.value)
+    # Kept by the task only: Spark reuses its Python processes, and later work needs their memory.
+    model = GramTable(**np.load(io.BytesIO(packed.value)))
     for batch in batches:
         means, sizes = [], []
         for texts in _steps(batch.column(3).to_pylist()):
