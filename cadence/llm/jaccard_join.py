@@ -16,7 +16,7 @@ spanning forest, so a group of n near copies costs n rows, not n squared.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import combinations, groupby
 
@@ -190,18 +190,36 @@ def _keyed(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Itera
         )
 
 
-class _Forest:
-    """A spanning forest that grows by one set and its links at a time."""
+def spanning_forest(sets: int, search_among: Callable[[np.ndarray], Callable[[int], np.ndarray]]) -> list[tuple[int, int]]:
+    """Links that connect all sets which any links connect, found by searching outwards from set after set.
 
-    def __init__(self, sets: int):
-        self.root, self.links = np.arange(sets), []
-
-    def add(self, i: int, linked: np.ndarray) -> None:
-        roots, first = np.unique(self.root[linked], return_index=True)
-        for r, j in zip(roots, linked[first]):
-            if r != self.root[i]:
-                self.links.append((i, int(j)))
-                self.root[self.root == r] = self.root[i]
+    ``search_among(left)`` prepares a search among the sets ``left`` and returns
+    a function from a set to those of them that it is linked with. Sets once
+    reached need not be found again, so the search is prepared anew whenever half
+    of them are: among near copies, where the first finds nearly all others, the
+    cost is that of a few searches and not of all pairs.
+    """
+    reached, links = np.zeros(sets, bool), []
+    left = np.arange(sets)
+    unreached, linked = sets, search_among(left)
+    for start in range(sets):
+        if reached[start]:
+            continue
+        reached[start] = True
+        unreached -= 1
+        todo = [start]
+        while todo and unreached:
+            if 2 * unreached <= len(left):
+                left = np.flatnonzero(~reached)
+                linked = search_among(left)
+            i = todo.pop()
+            found = linked(i)
+            found = found[~reached[found]]
+            reached[found] = True
+            unreached -= len(found)
+            todo += found.tolist()
+            links += [(i, j) for j in found.tolist()]
+    return links
 
 
 def alike_signatures(sizes: np.ndarray, signatures: list[np.ndarray], firsts: int, percent: int) -> list[tuple[int, int]]:
@@ -211,15 +229,22 @@ def alike_signatures(sizes: np.ndarray, signatures: list[np.ndarray], firsts: in
     """
     words = min(map(len, signatures))
     folded = np.stack([np.bitwise_xor.reduce(s.reshape(-1, words), axis=0) for s in signatures], axis=1)
-    forest = _Forest(len(sizes))
-    lowest = np.searchsorted(sizes * 100, sizes * percent)
-    for i in range(1, len(sizes)):
-        low, high = lowest[i], min(i, firsts)
-        if low < high:
-            differing = np.bitwise_count(folded[:, low:high] ^ folded[:, i : i + 1]).sum(axis=0, dtype=np.int64)
-            alike = differing * (100 + percent) <= (100 - percent) * (sizes[low:high] + sizes[i])
-            forest.add(i, low + np.flatnonzero(alike))
-    return forest.links
+
+    def search_among(left: np.ndarray) -> Callable[[int], np.ndarray]:
+        theirs, size, among_firsts = folded[:, left], sizes[left], np.searchsorted(left, firsts)
+
+        def linked(i: int) -> np.ndarray:
+            low, high = np.searchsorted(size * 100, sizes[i] * percent), np.searchsorted(size * percent, sizes[i] * 100, "right")
+            if i >= firsts:
+                high = min(high, among_firsts)
+            if low >= high:
+                return left[:0]
+            differing = np.bitwise_count(theirs[:, low:high] ^ folded[:, i : i + 1]).sum(axis=0, dtype=np.int64)
+            return left[low:high][differing * (100 + percent) <= (100 - percent) * (size[low:high] + sizes[i])]
+
+        return linked
+
+    return spanning_forest(len(sizes), search_among)
 
 
 def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -241,21 +266,26 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the links among ``sets``, found by scanning the inverted lists of their elements."""
     sizes = np.array([len(s) for s in sets])
     _, element = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    by_element = np.argsort(element, kind="stable")
-    postings = owner[by_element]
-    start = np.searchsorted(element[by_element], np.arange(element.max() + 2))
-    ends, forest = np.cumsum(sizes), _Forest(len(sets))
-    for i in range(1, len(sets)):
-        own = element[ends[i] - sizes[i] : ends[i]]
-        low, count = start[own], start[own + 1] - start[own]
-        if not (count > 1).any():
-            continue
-        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        overlap = np.bincount(postings[at], minlength=len(sets))[:i]
-        linked = np.flatnonzero(overlap * (100 + percent) >= percent * (sizes[:i] + sizes[i]))
-        forest.add(i, linked)
-    return forest.links
+    ends, by_element = np.cumsum(sizes), np.argsort(element, kind="stable")
+    owners, elements = np.repeat(np.arange(len(sets)), sizes)[by_element], element[by_element]
+
+    def search_among(left: np.ndarray) -> Callable[[int], np.ndarray]:
+        wanted = np.zeros(len(sets), bool)
+        wanted[left] = True
+        posted = wanted[owners]
+        postings = owners[posted]
+        start = np.concatenate([[0], np.cumsum(np.bincount(elements[posted], minlength=elements[-1] + 1))])
+
+        def linked(i: int) -> np.ndarray:
+            own = element[ends[i] - sizes[i] : ends[i]]
+            low, count = start[own], start[own + 1] - start[own]
+            at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            overlap = np.bincount(postings[at], minlength=len(sets))
+            return np.flatnonzero(overlap * (100 + percent) >= percent * (sizes + sizes[i]))
+
+        return linked
+
+    return spanning_forest(len(sets), search_among)
 
 
 def _verified(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from cadence.llm.jaccard_join import SizeAwareKeys, alike_signatures, signature
+from cadence.llm.jaccard_join import SizeAwareKeys, alike_signatures, linked_sets, signature
 
 
 def _components(n, pairs):
@@ -40,3 +40,25 @@ def test_similar_sets_stay_connected_and_strangers_apart():
     large = [i for i, s in enumerate(sets) if len(s) >= 150]
     assert len({groups[i] for i in large}) >= 2
     assert not {groups[i] for i in large if len(sets[i]) <= 300} & {groups[i] for i in large if len(sets[i]) > 600}
+
+
+def test_families_connect_exactly_what_links_connect():
+    draw = np.random.default_rng(11)
+    bases = [draw.integers(0, 2**64, 60, np.uint64) for _ in range(4)]
+    sets = []
+    for _ in range(160):
+        items = bases[draw.integers(0, 4)].copy()
+        changed = draw.integers(0, 9)
+        items[draw.choice(60, changed, replace=False)] = draw.integers(0, 2**64, changed, np.uint64)
+        sets.append(np.unique(items[draw.integers(0, 6):]))
+    sets += [bases[0][:1], bases[0][:1], bases[1][:2]]
+    links = []
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            shared = len(np.intersect1d(a, b))
+            if 100 * shared >= 90 * (len(a) + len(b) - shared):
+                links.append((i, j))
+    forest = linked_sets(sets, 90)
+    expected, found = _components(len(sets), links), _components(len(sets), forest)
+    assert len(forest) == len(sets) - len(set(expected))
+    assert len(set(zip(expected, found))) == len(set(expected)) == len(set(found)) > 4
