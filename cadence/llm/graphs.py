@@ -13,6 +13,13 @@ def _neighbourhood_minimum(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every ``u`` has one ``v``, and no ``v`` has one itself."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(2).alias("end")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(1).alias("end")).distinct())
+    return (ends.groupBy("node").agg(F.sum("end").alias("ends")).agg(F.max("ends")).first()[0] or 0) <= 2
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges(u, v)`` with the smallest node it reaches.
 
@@ -30,8 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         .distinct()
     )
-    state = None
-    while True:
+    while not _is_star_forest(current):
         both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (
             both.join(_neighbourhood_minimum(both), "u")
@@ -48,11 +54,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         current = materialize(small)
-        found = current.agg(
-            F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))
-        ).first()
-        if tuple(found) == state:
-            return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-                current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-            )
-        state = tuple(found)
+    return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    )
