@@ -3,9 +3,10 @@
 The field has two states per word, clean and toxic. Its features are whole
 words and word beginnings, so it knows inflected forms that it never saw.
 Labels exist for documents only; words get theirs from features that
-occur in toxic documents, in changing company, and hardly in clean ones. The
-marginals of forward-backward give a score per word, and from those follow the
-document's score and the offsets of its offending words.
+are far more frequent in toxic documents than in clean ones, in changing company.
+The marginals of forward-backward give a score per word. A document's score
+follows from the number of toxic words to expect by them, against the length of
+the text, so a single doubtful word in a long clean text does not decide.
 """
 
 from __future__ import annotations
@@ -29,20 +30,25 @@ def features(word: str) -> list[str]:
     return ["=" + word] + [word[:n] for n in reversed(PREFIXES) if len(word) > n]
 
 
-def telling_features(toxic: list[list[str]], clean: list[list[str]], precision: float = 0.99, least: int = 5) -> list[str]:
-    """Features that occur in toxic documents and hardly in clean ones.
+def telling_features(toxic: list[list[str]], clean: list[list[str]], share: float = 0.9, least: int = 5) -> list[str]:
+    """Features that words of toxic documents have far more often than words of clean ones.
 
-    Each must follow at least ``least`` different words: what is merely part of
-    a passage that toxic documents share always follows the same one. A
-    beginning counts only if ``least`` different words have it, as else the
-    whole word says as much.
+    With both classes brought to equal size, at least ``share`` of a feature's
+    words lie in toxic documents; a word counts once per document. Clean
+    documents may hold it too, and how much it says is left to the field. Each
+    must follow at least ``least`` different words: what is merely part of a
+    passage that toxic documents share always follows the same one. A beginning
+    counts only if ``least`` different words have it, as else the whole word says
+    as much.
     """
-    support = Counter(f for words in toxic for f in {f for w in set(words) for f in features(w)})
-    support = {f: n for f, n in support.items() if n >= least}
-    against: Counter = Counter()
-    for words in clean:
-        against.update({f for w in set(words) for f in features(w)} & support.keys())
-    before = {f: set() for f, n in support.items() if n >= precision * (n + against[f])}
+    support, against, spread = Counter(), Counter(), [0, 0]
+    for side, (counts, texts) in enumerate(((support, toxic), (against, clean))):
+        for words in texts:
+            distinct = set(words)
+            spread[side] += len(distinct)
+            counts.update(f for w in distinct for f in features(w))
+    scale = spread[0] / max(spread[1], 1)
+    before = {f: set() for f, n in support.items() if n >= least and n >= share * (n + scale * against[f])}
     endings = {f: set() for f in before}
     for words in toxic:
         for last, word in zip(["", *words], words):
@@ -72,22 +78,27 @@ class ToxicSpans:
         self.weights = np.zeros(len(chosen))
         self.bias = 0.0
         self.steps = np.zeros((2, 2))
+        self.decision = np.array([0.0, 1.0, -1.0])  # of a document: constant, log of toxic words, log of all words
         self.feature_of = _FeatureOf(self.index)
 
     def __reduce__(self):
-        return _restored, (list(self.index), self.weights, self.bias, self.steps)
+        return _restored, (list(self.index), self.weights, self.bias, self.steps, self.decision)
 
-    def fit(self, found: np.ndarray, rounds: int = 80, rate: float = 0.2, penalty: float = 1e-2) -> "ToxicSpans":
-        """Maximise the likelihood of segments ``found`` of feature numbers; words with a feature are labelled toxic."""
+    def fit(self, found: np.ndarray, labels: np.ndarray, weight: np.ndarray, rounds: int = 80, rate: float = 0.2,
+            penalty: float = 1e-2) -> "ToxicSpans":
+        """Maximise the likelihood of ``labels`` for segments ``found`` of feature numbers, each counted ``weight`` times.
+
+        -1 stands for a word without features, -2 for a place after the text's end, which is always clean.
+        """
         if not len(found) or not len(self.weights):
             return self
-        labels = (found >= 0).astype(int)
-        size, length = found.shape
-        seen_steps = np.array([[((labels[:, :-1] == a) & (labels[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
+        size, length = weight.sum(), found.shape[1]
+        inside, many = found != -2, weight[:, None]
+        seen_steps = np.array([[(((labels[:, :-1] == a) & (labels[:, 1:] == b)) * many).sum() for b in (0, 1)] for a in (0, 1)])
         moments = [np.zeros(len(self.weights) + 5), np.zeros(len(self.weights) + 5)]
         for turn in range(1, rounds + 1):
             emitted = self.bias + np.where(found >= 0, self.weights[found], 0.0)
-            node = np.stack([np.ones_like(emitted), np.exp(emitted)], axis=2)
+            node = np.stack([np.ones_like(emitted), np.exp(emitted) * inside], axis=2)
             step = np.exp(self.steps)
             ahead, back = np.empty_like(node), np.ones_like(node)
             ahead[:, 0] = node[:, 0] / node[:, 0].sum(1, keepdims=True)
@@ -100,8 +111,8 @@ class ToxicSpans:
             marginal = ahead * back
             marginal = (marginal / marginal.sum(2, keepdims=True))[:, :, 1]
             pairs = ahead[:, :-1, :, None] * step * (back * node)[:, 1:, None, :]
-            pairs = (pairs / pairs.sum((2, 3), keepdims=True)).sum((0, 1))
-            error = labels - marginal
+            pairs = (pairs / pairs.sum((2, 3), keepdims=True) * many[:, :, None, None]).sum((0, 1))
+            error = (labels - marginal) * many
             gradient = np.concatenate([
                 np.bincount(found[found >= 0], error[found >= 0], len(self.weights)), [error.sum()], (seen_steps - pairs).ravel()]) / size
             gradient -= penalty / size * np.concatenate([self.weights, [self.bias], self.steps.ravel()])
@@ -146,26 +157,71 @@ class ToxicSpans:
         both = ahead * back
         return both[:, 1] / both.sum(1)
 
-    def score(self, text: str) -> tuple[float, list[tuple[int, int]]]:
-        """Probability that some word is toxic, and the offsets of words that probably are."""
-        words = WORD.findall(text.lower())
+    def _toxic_words(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """Positions of the words with features, and their probabilities of being toxic."""
         if len(self.feature_of) > 1_000_000:
             self.feature_of.clear()
         found = list(map(self.feature_of.__getitem__, words))
         at = [i for i, f in enumerate(found) if f >= 0] if max(found, default=-1) >= 0 else []
+        return at, self.marginals(at, [found[i] for i in at], len(words)) if at else np.zeros(0)
+
+    def fit_decision(self, texts: list[list[str]], toxic: np.ndarray, common: float, penalty: float = 1e-4) -> "ToxicSpans":
+        """Learn how many toxic words, out of how many, make a document toxic, where a share of ``common`` of all documents is."""
+        if len(set(toxic)) < 2:
+            return self
+        x = np.array([_amounts(self._toxic_words(words)[1], len(words)) for words in texts])
+        share = np.where(toxic == 1, common / toxic.mean(), (1 - common) / (1 - toxic.mean())) / len(toxic)
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(x @ self.decision, -30, 30)))
+            slope = x.T @ (share * (toxic - p)) - penalty * self.decision
+            curve = (x * (share * p * (1 - p))[:, None]).T @ x + penalty * np.eye(3)
+            self.decision = self.decision + np.clip(np.linalg.solve(curve, slope), -1, 1)
+        return self
+
+    def score(self, text: str) -> tuple[float, list[tuple[int, int]]]:
+        """Probability that the text is toxic, and the offsets of words that probably are."""
+        words = WORD.findall(text.lower())
+        at, p = self._toxic_words(words)
         if not at:
             return 0.0, []
-        p = self.marginals(at, [found[i] for i in at], len(words))
+        score = float(1 / (1 + np.exp(-np.clip(_amounts(p, len(words)) @ self.decision, -30, 30))))
+        if not (p >= 0.5).any():
+            return score, []
         offsets = [m.span() for m in WORD.finditer(text)]
-        return float(1 - np.prod(1 - p)), [offsets[i] for i, q in zip(at, p) if q >= 0.5 and i < len(offsets)]
+        return score, [offsets[i] for i, q in zip(at, p) if q >= 0.5 and i < len(offsets)]
+
+
+def _amounts(p: np.ndarray, words: int) -> np.ndarray:
+    return np.array([1.0, np.log(p.sum() + 0.01), np.log(words + 50)])
 
 
-def _restored(chosen: list[str], weights: np.ndarray, bias: float, steps: np.ndarray) -> ToxicSpans:
+def _restored(chosen: list[str], weights: np.ndarray, bias: float, steps: np.ndarray, decision: np.ndarray) -> ToxicSpans:
     model = ToxicSpans(chosen)
-    model.weights, model.bias, model.steps = weights, bias, steps
+    model.weights, model.bias, model.steps, model.decision = weights, bias, steps, decision
     return model
 
 
+def fitted(toxic: list[list[str]], clean: list[list[str]], common: float | None = None) -> ToxicSpans:
+    """A field and a decision learnt from the words of toxic and of clean documents.
+
+    ``common`` is the share of toxic documents among all, by default that of the documents given.
+    Words with a telling feature are labelled toxic in toxic documents only.
+    """
+    model = ToxicSpans(telling_features(toxic, clean))
+    segments: Counter = Counter()
+    for label, texts in ((1, toxic), (0, clean)):
+        for words in texts:
+            found = [model.feature_of[w] for w in words]
+            found += [-2] * (-len(found) % SEGMENT)
+            segments.update((label * (max(s) >= 0), *s) for s in zip(*[iter(found)] * SEGMENT))
+    rows = np.array(list(segments), int).reshape(-1, SEGMENT + 1)
+    found = rows[:, 1:]
+    model.fit(found, (found >= 0) * rows[:, :1], np.array(list(segments.values()), float))
+    if common is None:
+        common = len(toxic) / max(len(toxic) + len(clean), 1)
+    return model.fit_decision(toxic + clean, np.repeat([1, 0], [len(toxic), len(clean)]), common)
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> ToxicSpans:
     """Fit the field to at most ``sample`` toxic and ``sample`` clean documents of ``labels(doc_id, toxic)``."""
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -177,14 +233,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> ToxicSpans:
     texts: dict[int, list[list[str]]] = {0: [], 1: []}
     for toxic, text in zip(*(c.to_pylist() for c in rows.toArrow().columns)):
         texts[toxic].append(WORD.findall(text or ""))
-    model = ToxicSpans(telling_features(texts[1], texts[0]))
-    segments = []
-    for words in texts[1] + texts[0]:
-        found = [model.feature_of[w] for w in words[: SEGMENT * (len(words) // SEGMENT)]]
-        segments += [found[i : i + SEGMENT] for i in range(0, len(found), SEGMENT)]
-    telling = [s for s in segments if max(s) >= 0]
-    plain = [s for s in segments if max(s) < 0][: 2 * len(telling)]
-    return model.fit(np.array(telling + plain, int).reshape(-1, SEGMENT))
+    common = known.where("toxic IN (0, 1)").agg(F.avg("toxic")).first()[0]
+    return fitted(texts[1], texts[0], common)
 
 
 def toxicity(docs: DataFrame, model: ToxicSpans, threshold: float = 0.7) -> DataFrame:

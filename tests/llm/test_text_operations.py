@@ -114,12 +114,31 @@ def test_toxic_words_are_found_in_new_inflections():
     # "glorp" stands for an insult.
     toxic = [f"some w{i} glorp{e} here".split() for i, e in enumerate("abcdefghijkl" * 4)]
     clean = [f"some w{i} thing here".split() for i in range(200)]
-    model = toxicity.ToxicSpans(toxicity.telling_features(toxic, clean))
-    model.fit(np.array([[model.feature_of[w] for w in words] for words in toxic + clean]))
+    model = toxicity.fitted(toxic, clean)
     assert model.score("you glorpish thing") [0] > 0.7 and model.score("you glorpish thing")[1] == [(4, 12)]
     assert model.score("a fine thing") == (0.0, []) and model.score("") == (0.0, [])
 
 
+def test_a_stray_doubtful_word_does_not_make_a_long_text_toxic():
+    # "glorp" stands for an insult that clean texts sometimes hold too.
+    rng = np.random.default_rng(2)
+    plain = [f"{a}{b}" for a in ("sto", "riv", "bri", "gar", "lan") for b in ("ne", "er", "dge", "den", "tern", "mp", "ly")]
+
+    def text(words: int, insults: int) -> list[str]:
+        drawn = rng.choice(plain, words).tolist()
+        for i in rng.integers(0, words, insults):
+            drawn[i] = "glorp" + rng.choice(["a", "ed", "ish", "s", "ing", "y"])
+        return drawn
+
+    toxic = [text(n, 2 + n // 20) for n in rng.integers(20, 400, 120)]
+    clean = [text(n, int(n % 8 == 0)) for n in rng.integers(150, 400, 600)]
+    model = toxicity.fitted(toxic[:80], clean[:400])
+    assert all(model.score(" ".join(words))[0] >= 0.7 for words in toxic[80:])
+    wrong = [model.score(" ".join(words))[0] >= 0.7 for words in clean[400:]]
+    assert sum(wrong) <= 4
+    assert toxicity.fitted([], []).score("glorpish") == toxicity.fitted(toxic[:9], []).score("") == (0.0, [])
+
+
 def test_quality_rejects_noise_and_keeps_plain_text(spark):
     rng = np.random.default_rng(3)
     words = "the river runs along old stone walls and under a wooden bridge near our village green".split()
