@@ -30,11 +30,12 @@ def features(word: str) -> list[str]:
     return ["=" + word] + [word[:n] for n in reversed(PREFIXES) if len(word) > n]
 
 
-def telling_features(toxic: list[list[str]], clean: list[list[str]], share: float = 0.9, least: int = 5) -> list[str]:
+def telling_features(toxic: list[list[str]], clean: list[list[str]], share: float = 0.9, least: int = 5, errors: float = 5.0) -> list[str]:
     """Features that words of toxic documents have far more often than words of clean ones.
 
     With both classes brought to equal size, at least ``share`` of a feature's
-    words lie in toxic documents; a word counts once per document. Clean
+    words lie in toxic documents, and their number is ``errors`` standard errors
+    above chance; a word counts once per document. Clean
     documents may hold it too, and how much it says is left to the field. Each
     must follow at least ``least`` different words: what is merely part of a
     passage that toxic documents share always follows the same one. A beginning
@@ -48,7 +49,13 @@ def telling_features(toxic: list[list[str]], clean: list[list[str]], share: floa
             spread[side] += len(distinct)
             counts.update(f for w in distinct for f in features(w))
     scale = spread[0] / max(spread[1], 1)
-    before = {f: set() for f, n in support.items() if n >= least and n >= share * (n + scale * against[f])}
+    chance = spread[0] / max(sum(spread), 1)
+
+    def tells(n: int, others: int) -> bool:
+        excess, total = n - chance * (n + others), n + others
+        return n >= share * (n + scale * others) and excess >= errors * (total * chance * (1 - chance)) ** 0.5
+
+    before = {f: set() for f, n in support.items() if n >= least and tells(n, against[f])}
     endings = {f: set() for f in before}
     for words in toxic:
         for last, word in zip(["", *words], words):
@@ -80,6 +87,7 @@ class ToxicSpans:
         self.steps = np.zeros((2, 2))
         self.decision = np.array([0.0, 1.0, -1.0])  # of a document: constant, log of toxic words, log of all words
         self.feature_of = _FeatureOf(self.index)
+        self.gaps: dict[int, np.ndarray] = {}  # of the fitted field, by number of words
 
     def __reduce__(self):
         return _restored, (list(self.index), self.weights, self.bias, self.steps, self.decision)
@@ -92,6 +100,7 @@ class ToxicSpans:
         """
         if not len(found) or not len(self.weights):
             return self
+        self.gaps.clear()
         size, length = weight.sum(), found.shape[1]
         inside, many = found != -2, weight[:, None]
         seen_steps = np.array([[(((labels[:, :-1] == a) & (labels[:, 1:] == b)) * many).sum() for b in (0, 1)] for a in (0, 1)])
@@ -126,7 +135,9 @@ class ToxicSpans:
 
     def _gap(self, words: int) -> np.ndarray:
         """Potentials from one word to another with ``words`` words without features between them."""
-        step = np.exp(self.steps)
+        if words in self.gaps:
+            return self.gaps[words]
+        step, length = np.exp(self.steps), words
         between, power = np.eye(2), step * np.array([1.0, np.exp(self.bias)])
         while words:
             if words & 1:
@@ -135,7 +146,8 @@ class ToxicSpans:
             power = power @ power
             power /= power.sum()
             words >>= 1
-        return between @ step
+        self.gaps[length] = between @ step
+        return self.gaps[length]
 
     def marginals(self, at: list[int], found: list[int], length: int) -> np.ndarray:
         """Probability of the toxic state for the words at positions ``at``, out of ``length`` words.
@@ -143,6 +155,8 @@ class ToxicSpans:
         Words without features all look the same, so runs of them are a power of one matrix.
         """
         node = np.stack([np.ones(len(at)), np.exp(self.bias + self.weights[found])], axis=1)
+        if len(self.gaps) > 100_000:
+            self.gaps.clear()
         gaps = [self._gap(b - a - 1) for a, b in zip([-1, *at], [*at, length])]
         # Before the first word any state may stand; a virtual clean word keeps the form of a step.
         ahead, back = np.empty_like(node), np.empty_like(node)
