@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence.functions.calendar import day_of
-from cadence.session import output_dir, path_exists
+from cadence.session import materialize, output_dir, path_exists
 from cadence.sources.sinks import write_partitioned
 from cadence.sources.tables import SCHEMAS, table_path
 from cadence.streaming import feed as S
@@ -69,7 +71,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, store: str, activity: str
     and those day partitions are replaced. Both steps are idempotent, so a
     batch merged twice, or retried after a failure, leaves the same tables.
     """
-    rows = batch.select(*FEED_COLUMNS).dropDuplicates(FEED_COLUMNS).withColumn("day", day_of("time"))
+    rows = materialize(batch.select(*FEED_COLUMNS).dropDuplicates(FEED_COLUMNS).withColumn("day", day_of("time")))
     days = [r.day for r in rows.select("day").distinct().collect()]
     if not days:
         return
@@ -79,7 +81,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, store: str, activity: str
         fresh = rows.join(seen, _null_safe_match(rows, seen, FEED_COLUMNS + ["day"]), "left_anti")
     else:
         fresh = rows
-    fresh.write.mode("append").partitionBy("day").parquet(store)
+    fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(store)
     stored = spark.read.parquet(store).where(F.col("day").isin(days))
     per = stored.groupBy("user_id", "day").agg(
         F.count_if(F.col("action") == "view").cast("long").alias("views"),
@@ -88,6 +90,18 @@ def merge_batch(spark: SparkSession, batch: DataFrame, store: str, activity: str
     write_partitioned(per, activity, ["day"])
 
 
+def merge_runs(waiting: list) -> Iterator[list]:
+    """Cut waiting files into runs of 1, 4, 16, ... files.
+
+    A merge rewrites every day it touches, so its cost follows the rows stored
+    by then; runs that grow with them keep the total in proportion to the rows.
+    """
+    start, size = 0, 1
+    while start < len(waiting):
+        yield waiting[start : start + size]
+        start, size = start + size, 4 * size
+
+
 ACTIVITY_SCHEMA = "user_id long, views long, likes long, first_time timestamp_ntz, last_time timestamp_ntz, day date"
 
 
@@ -96,10 +110,9 @@ def user_daily_activity_merge(
 ) -> DataFrame:
     """Merge the feed batch by batch (stored order) into a per-user, per-day table.
 
-    A batch is one stored file by default, the unit in which new feed data
-    arrives, so each merge is one full-width Spark job and the number of jobs
-    follows the number of arrivals, not the number of rows. ``batch_rows``
-    splits files further into runs of that many rows. Batches already merged
+    A batch is a run of stored files by default: one file when one has arrived,
+    more where many are waiting (see ``merge_runs``). ``batch_rows`` makes
+    batches of that many rows of one file instead. Files and batches already merged
     are recorded in a small log with their size and skipped on restart; with
     another size they are merged again, which changes nothing, as stored rows
     are recognised.
@@ -113,11 +126,11 @@ def user_daily_activity_merge(
     if path_exists(spark, log):
         logged = spark.read.schema("file string, batch long, batch_rows long").parquet(log)
         done = {(r.file, r.batch) for r in logged.where(F.col("batch_rows") == (batch_rows or 0)).collect()}
-    for f, b in batches:
-        if (f, b) in done:
-            continue
-        merge_batch(spark, feed.where((F.col("_file") == f) & (F.col("_batch") == b)), store, activity)
-        spark.createDataFrame([(f, int(b), batch_rows or 0)], "file string, batch long, batch_rows long").write.mode("append").parquet(log)
+    waiting = [x for x in batches if x not in done]
+    for run in [[x] for x in waiting] if batch_rows else merge_runs(waiting):
+        merge_batch(spark, feed.where(F.col("_file").isin([f for f, _ in run]) & (F.col("_batch") == run[0][1])), store, activity)
+        merged = [(f, int(b), batch_rows or 0) for f, b in run]
+        spark.createDataFrame(merged, "file string, batch long, batch_rows long").coalesce(1).write.mode("append").parquet(log)
     if not path_exists(spark, activity):
         write_partitioned(spark.createDataFrame([], ACTIVITY_SCHEMA), activity, ["day"])
     return spark.read.schema(ACTIVITY_SCHEMA).parquet(activity).select("user_id", "day", "views", "likes", "first_time", "last_time")

@@ -96,6 +96,18 @@ def test_activity_merge_one_batch_per_file(spark, odd_dir, tmp_path):
     assert_same(again, got.toPandas(), ["user_id", "day"])
 
 
+def test_many_waiting_files_take_few_merges(spark, odd_dir, tmp_path, monkeypatch):
+    folder, merges = str(tmp_path / "tables"), []
+    spark.read.parquet(f"{odd_dir}/feed_actions.parquet").repartition(7).write.parquet(f"{folder}/feed_actions.parquet")
+    merge = ST.merge_batch
+    monkeypatch.setattr(ST, "merge_batch", lambda *args: merges.append(merge(*args)))
+    got = ST.user_daily_activity_merge(spark, folder, out=str(tmp_path / "merge"))
+    assert_same(got, duck(odd_dir, ST.USER_DAILY_ACTIVITY_MERGE_SQL), ["user_id", "day"])
+    assert len(merges) == 3
+    ST.user_daily_activity_merge(spark, folder, out=str(tmp_path / "merge"))
+    assert len(merges) == 3
+
+
 def test_stream_ingest_drops_repeats_across_batches(spark, odd_dir, tmp_path):
     import os
 
