@@ -84,3 +84,12 @@ def test_ratio_error_follows_the_units(spark, sf001):
     assert got[2].is_significant and not got[1].is_significant
     feed = PQ.feed_ctr_ab_test(spark, sf001).collect()
     assert [r.arm for r in sorted(feed)] == [2, 3] and all(r.lower < r["diff"] < r.upper for r in feed)
+
+
+def test_tasks_of_sessions_follow_the_rows(spark, monkeypatch):
+    from cadence.operators import sessions as S
+    events = spark.range(1000).selectExpr("id % 50 AS user_id", "timestamp_seconds(id * 600) AS time")
+    whole = sorted(S.sessions(events).collect())
+    monkeypatch.setattr(S, "TASK_ROWS", 50)
+    found = S.sessions(events)
+    assert found.rdd.getNumPartitions() == 21 and sorted(found.collect()) == whole
