@@ -37,6 +37,8 @@ POSTINGS_PER_LIST = 8
 BLOCK_SHINGLES = 400_000
 #: Bytes of signatures that one comparing task holds at a time, with a fixed charge per signature.
 BLOCK_SIGNATURES, SIGNATURE_CHARGE = 8 << 20, 1024
+#: Documents whose join keys are held at a time, and words whose hashes are remembered.
+KEYED_DOCUMENTS, KNOWN_WORDS = 1_000, 100_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -46,7 +48,7 @@ class _WordHashes(dict):
     """Word to 64-bit hash, remembered for the words seen lately."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) >= KNOWN_WORDS:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -151,12 +153,12 @@ def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
 def _keyed(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Set size, set hash, size class, signature and join keys per document.
 
-    Within a batch a key is passed on once; later sets with that key name the
-    first one in ``peers`` instead. A key that very many documents share thus
-    reaches the shuffle once per batch.
+    Among ``KEYED_DOCUMENTS`` documents a key is passed on once; later sets with
+    that key name the first one in ``peers`` instead. A key that very many
+    documents share thus reaches the shuffle once for all of these.
     """
     hashes, keying = _WordHashes(), SizeAwareKeys(percent)
-    for batch in batches:
+    for batch in (whole.slice(start, KEYED_DOCUMENTS) for whole in batches for start in range(0, len(whole), KEYED_DOCUMENTS)):
         sizes, nodes, classes, signatures, keys, seen = [], [], [], [], [], set()
         for text in batch.column(1):
             items = shingle_hashes(text.as_py(), width, hashes)
