@@ -1,7 +1,9 @@
 """Parity signatures must let every pair of similar sets through and keep most others out."""
 
 import numpy as np
+import pyarrow as pa
 
+from cadence.llm import jaccard_join
 from cadence.llm.jaccard_join import SizeAwareKeys, alike_signatures, linked_sets, signature
 
 
@@ -62,3 +64,15 @@ def test_families_connect_exactly_what_links_connect():
     expected, found = _components(len(sets), links), _components(len(sets), forest)
     assert len(forest) == len(sets) - len(set(expected))
     assert len(set(zip(expected, found))) == len(set(expected)) == len(set(found)) > 4
+
+
+def test_keys_are_held_for_few_documents_at_a_time(monkeypatch):
+    texts = [f"one two three four five six {i % 4}" for i in range(10)]
+    docs = pa.RecordBatch.from_pydict({"doc_id": list(range(10)), "text": texts, "text_key": list(range(10))})
+    whole = pa.Table.from_batches(jaccard_join._keyed(iter([docs]), 2, 80)).to_pydict()
+    monkeypatch.setattr(jaccard_join, "KEYED_DOCUMENTS", 3)
+    parts = list(jaccard_join._keyed(iter([docs]), 2, 80))
+    assert [len(part) for part in parts] == [3, 3, 3, 1]
+    dealt = pa.Table.from_batches(parts).to_pydict()
+    assert all(whole[name] == dealt[name] for name in ("doc_id", "n_shingles", "node", "size_class", "signature", "text_key"))
+    assert {key for keys in whole["keys"] for key in keys} == {key for keys in dealt["keys"] for key in keys}
