@@ -167,7 +167,7 @@ class ToxicSpans:
         state = gaps[-1] @ np.array([1.0, 0.0])
         for i in range(len(at) - 1, -1, -1):
             back[i] = state / state.sum()
-            state = gaps[i] @ (state * node[i])
+            state = gaps[i] @ (back[i] * node[i])
         both = ahead * back
         return both[:, 1] / both.sum(1)
 

@@ -119,6 +119,16 @@ def test_toxic_words_are_found_in_new_inflections():
     assert model.score("a fine thing") == (0.0, []) and model.score("") == (0.0, [])
 
 
+def test_very_many_toxic_words_give_a_finite_score():
+    model = toxicity.ToxicSpans(["=glorp"])  # an insult made up for the test
+    model.weights, model.bias, model.decision = np.array([8.0]), -1.0, np.array([0.0, 1.0, -0.5])
+    text = "glorp " * 2_000
+    score, spans = model.score(text)
+    assert 0.7 <= score <= 1 and len(spans) == 2_000
+    p = model.marginals([0, 500, 1_999], [0, 0, 0], 2_000)
+    assert np.isfinite(p).all() and (p > 0.9).all()
+
+
 def test_a_stray_doubtful_word_does_not_make_a_long_text_toxic():
     # "glorp" stands for an insult that clean texts sometimes hold too.
     rng = np.random.default_rng(2)
