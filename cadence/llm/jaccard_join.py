@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cadence.llm.graphs import connected_components
 from cadence.llm.rows import matched, without
 from cadence.operators.timeseries import bounded_broadcast
-from cadence.session import materialize
+from cadence.session import ensure_small_batches, materialize
 
 #: Postings that a scanned list is expected to hold, in the cost of a scan.
 POSTINGS_PER_LIST = 8
@@ -343,6 +343,7 @@ def _in_blocks(members: DataFrame, family: list[str], weight: Column, most: int)
 
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``(doc_id, text_key, n_shingles, group)`` per row; ``text_key`` is a hash of the text."""
+    ensure_small_batches(docs.sparkSession)
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_key"))
     keyed = materialize(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.rows import without
-from cadence.session import materialize
+from cadence.session import ensure_small_batches, materialize
 
 ORDER = 5
 #: Entries of the model that one table holds; a larger model has several.
@@ -208,6 +208,7 @@ def _scored(batches: Iterator[pa.RecordBatch], packed, order: int, table: int, t
 
 def log_perplexities(docs: DataFrame, trusted: DataFrame, order: int = ORDER, table_entries: int = TABLE_ENTRIES) -> DataFrame:
     """``(doc_id, text_key, lang, n_chars, log_perplexity)`` per row of ``docs``; an empty text has 0 in both."""
+    ensure_small_batches(docs.sparkSession)
     model = materialize(kneser_ney(trusted, order))
     tables = max(1, -(-model.count() // table_entries))
     entries = model.mapInArrow(lambda b: _keyed(b, tables), "table int, key long, p double, backoff double")

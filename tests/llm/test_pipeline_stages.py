@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from cadence.llm.decontamination import without_contaminated
-from cadence.llm.jaccard_join import keep_one_per_group
+from cadence.llm.jaccard_join import keep_one_per_group, similar_documents
 from cadence.llm.packing import WordTokens
 from cadence.llm.personal_data import redact
 from cadence.llm.quality import accepted_documents
+from cadence.session import ensure_small_batches
 
 #: Names that the stages use inside.
 NAMES = ("row", "_row", "text_key", "_text_key", "drop_id", "hit_id", "bad_id", "_extra", "group", "own")
@@ -61,3 +62,18 @@ def test_word_ids_equal_those_of_whole_texts(tmp_path):
     ids, ends = WordTokens(str(tmp_path / "letters.json")).ids(pa.array(texts))
     for text, start, end in zip(texts, ends, ends[1:]):
         assert ids[start:end].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    session, limit = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    similar_documents(session.createDataFrame([(1, "a few words")], "doc_id long, text string")).collect()
+    texts = session.range(0, 24, 1, 1).select(F.repeat(F.lit("words "), F.lit(200_000)).alias("text"))
+
+    def sizes(batches):
+        yield from (pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"]) for batch in batches)
+
+    found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 24 * 1_200_000 and max(found) <= 10 << 20
+    session.conf.set(limit, "3m")
+    ensure_small_batches(session)
+    assert session.conf.get(limit) == "3m"
